@@ -29,19 +29,28 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
         return df.select("*", *[F.sum(c).over(w).alias(c + suffix) for c in sums])
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
-    tagged = df.join(bounds, keys, "inner").withColumn(
+    tagged = _join_null_safe(df, bounds, keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order)))).drop("_bounds")
     totals = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(c + "_bt") for c in sums])
     wo = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", *[
         F.coalesce(F.sum(c + "_bt").over(wo), F.lit(0)).alias(c + "_off") for c in sums])
     w = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-    return tagged.join(offsets, [*keys, "_bucket"], "inner").select(
+    return _join_null_safe(tagged, offsets, [*keys, "_bucket"]).select(
         *df.columns,
         *[(F.sum(c).over(w) + F.col(c + "_off")).alias(c + suffix) for c in sums],
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where null matches null; keeps the left key columns."""
+    lft, rgt = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`")) for k in keys]
+    return lft.join(rgt, cond, "inner").select(
+        *[F.col(f"_l.`{c}`").alias(c) for c in left.columns],
+        *[F.col(f"_r.`{c}`").alias(c) for c in right.columns if c not in keys and c not in left.columns])
+
+
 def interval_lookup(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,
                     lo: str, hi: str, width: Column | float, how: str = "inner",
                     hi_inclusive: bool = True) -> DataFrame:
@@ -66,9 +75,58 @@ def interval_lookup(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
     def I(c):
         return F.col(f"_iv.`{c}`")
 
-    cond = [P(k) == I(k) for k in keys] + [P("_b") == I("_b"), P(point) >= I(lo)]
+    cond = [P(k).eqNullSafe(I(k)) for k in keys] + [P("_b") == I("_b"), P(point) >= I(lo)]
     cond.append(P(point) <= I(hi) if hi_inclusive else P(point) < I(hi))
     joined = pt.join(iv, cond, how)
     keep = [P(c).alias(c) for c in points.columns] + [
         I(c).alias(c) for c in intervals.columns if c not in keys and c not in points.columns]
     return joined.select(*keep)
+
+
+def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tuple[str, int, int]],
+                    value: str = "value", count: str = "count") -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics.
+
+    ``vc`` holds (keys..., value, count). For each (name, num, den) the quantile sits at
+    0-based position h = (n - 1) * num / den of the sorted values; the position is
+    computed in integer arithmetic and the two neighbouring order statistics are found
+    by a bucketed rank lookup, so no group is ever collected into one task.
+    Returns (keys..., name, quantile, n).
+    """
+    keys = list(keys)
+    base = vc.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_c"))
+    n = base.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranked = running_totals(base, keys, "_v", ["_c"])
+    width = F.greatest(F.lit(1), F.ceil(F.col("_n") / 256)).cast("long")
+    spans = ranked.join(n, keys).select(
+        *keys, "_v", (F.col("_c_cum") - F.col("_c")).alias("_lo"), (F.col("_c_cum") - 1).alias("_hi"),
+        width.alias("_rw"))
+    fr = F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(a).alias("num"), F.lit(b).alias("den"))
+                   for nm, a, b in fractions])
+    pos = n.select(*keys, "_n", F.explode(fr).alias("f")).select(
+        *keys, "_n", F.col("f.name").alias("_name"),
+        F.expr("((_n - 1) * f.num) div f.den").alias("_p0"),
+        F.expr("((_n - 1) * f.num) % f.den").alias("_fn"), F.col("f.den").alias("_den"))
+    pts = pos.select(*keys, "_n", "_name", "_fn", "_den", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("_p0").alias("r")),
+        F.struct(F.lit(1).alias("side"), F.least(F.col("_p0") + 1, F.col("_n") - 1).alias("r")))).alias("pt")).select(
+        *keys, "_n", "_name", "_fn", "_den", F.col("pt.side").alias("_side"), F.col("pt.r").alias("_r"),
+        width.alias("_rw"))
+    found = interval_lookup(pts, spans, keys + ["_rw"], "_r", "_lo", "_hi", F.col("_rw"))
+    q = found.groupBy(*keys, "_name").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("x0"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("x1"),
+        F.first("_fn").alias("_fn"), F.first("_den").alias("_den"), F.first("_n").alias("n"))
+    t = F.col("_fn") / F.col("_den")
+    return q.select(*keys, F.col("_name").alias("name"),
+                    (F.col("x0") + (F.col("x1") - F.col("x0")) * t).alias("quantile"), "n")
+
+
+def exact_quantiles_wide(df: DataFrame, keys: Sequence[str], column: str,
+                         fractions: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """``exact_quantiles`` of a raw column, one column per named fraction."""
+    keys = list(keys)
+    vc = df.where(F.col(column).isNotNull()).groupBy(*keys, F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("count"))
+    q = exact_quantiles(vc, keys, fractions)
+    return q.groupBy(*keys).pivot("name", [nm for nm, _, _ in fractions]).agg(F.first("quantile"))

@@ -539,16 +539,15 @@ def detector_scorecard(reports: DataFrame, expect_drift: Sequence[str] = ("large
         F.round(F.avg("elapsed_seconds"), 5).alias("mean_detection_seconds"),
         F.avg("roc_auc").alias("auc_raw"),
         F.bool_and(F.col("roc_auc").isNotNull()).alias("scorable"))
-    base_auc = agg.where(F.col("scenario") == baseline_scenario).select(F.col("auc_raw").alias("base_auc"),
-                                                                         F.lit(1).alias("_one"))
-    delays = detection_delay(reports).select("scenario", "mean_delay", "never_detected")
-    out = agg.join(F.broadcast(base_auc), F.lit(1) == F.col("_one"), "left").join(
-        delays, agg["scenario"].eqNullSafe(delays["scenario"]), "left")
+    base_auc = agg.where(F.col("scenario") == baseline_scenario).agg(F.first("auc_raw").alias("base_auc")).first()[0]
+    delays = detection_delay(reports).select(F.col("scenario").alias("_s"), "mean_delay", "never_detected")
+    out = agg.join(delays, agg["scenario"].eqNullSafe(delays["_s"]), "left")
+    auc_delta = F.round(F.col("auc_raw") - F.lit(base_auc), 6) if base_auc is not None else F.lit(None).cast("double")
     return out.select(
-        agg["scenario"], expected.alias("expect_drift"), F.col("trials").cast("long"),
+        "scenario", expected.alias("expect_drift"), F.col("trials").cast("long"),
         F.round("rate", 4).alias("detection_rate"),
         F.when(~expected, F.round("rate", 4)).alias("false_positive_rate"),
         "mean_drifted_features", "mean_schema_failures", "mean_max_psi", "mean_detection_seconds",
         F.round("auc_raw", 6).alias("mean_roc_auc"),
-        F.round(F.col("auc_raw") - F.col("base_auc"), 6).alias("auc_delta"),
+        auc_delta.alias("auc_delta"),
         "scorable", "mean_delay", F.col("never_detected").cast("long"))
