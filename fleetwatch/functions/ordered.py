@@ -24,6 +24,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     approximate quantile sketch; they only balance the work and never change a result.
     """
     keys = list(keys)
+    if not keys:
+        out = running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order, sums, buckets, suffix)
+        return out.drop("_all")
     if buckets <= 1:
         w = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
         return df.select("*", *[F.sum(c).over(w).alias(c + suffix) for c in sums])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "fleetwatch") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "fleetwatch",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the library expects: UTC, adaptive execution, no UI.
 
     On a cluster, pass no ``checkpoint_dir`` and let the cluster's own
@@ -24,6 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
