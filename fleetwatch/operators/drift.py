@@ -244,9 +244,11 @@ def numeric_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str], num
     """All numeric drift statistics per window and feature, unrounded (``*_raw``)."""
     keys, base_keys = list(keys), list(base_keys)
     group = base_keys + ["feature"]
-    wvc = numeric_value_counts(cur, keys, numeric)
-    base_vc = numeric_value_counts(base, base_keys, numeric)
-    prof = numeric_profile(base_vc, group)
+    # Value counts and the profile are small and feed several branches: materialise them
+    # once in the checkpoint folder instead of recomputing them from raw rows per branch.
+    wvc = numeric_value_counts(cur, keys, numeric).checkpoint()
+    base_vc = numeric_value_counts(base, base_keys, numeric).checkpoint()
+    prof = numeric_profile(base_vc, group).checkpoint()
     frame = window_features(cur, keys, numeric)
     psi = _psi_numeric(wvc, prof, frame, keys, group)
     ksw = _ks_wasserstein(wvc, base_vc, prof, frame, keys, group)
@@ -291,8 +293,8 @@ def categorical_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str],
     """PSI over the union of levels and the pooled chi-square test, per window and feature."""
     keys, base_keys = list(keys), list(base_keys)
     group = base_keys + ["feature"]
-    wl = level_counts(cur, keys, categorical).withColumnRenamed("count", "c")
-    bl = level_counts(base, base_keys, categorical).withColumnRenamed("count", "r")
+    wl = level_counts(cur, keys, categorical).withColumnRenamed("count", "c").checkpoint()
+    bl = level_counts(base, base_keys, categorical).withColumnRenamed("count", "r").checkpoint()
     bstats = bl.groupBy(*group).agg(
         F.count(F.lit(1)).alias("nB"), F.sum("r").alias("n_ref"))
     bl_n = bl.join(F.broadcast(bstats), group)

@@ -25,9 +25,9 @@ def score_counts(df: DataFrame, group: Sequence[str], score: str = "probability"
 
 
 def _ranked(sc: DataFrame, group: list[str]) -> DataFrame:
-    asc = running_totals(sc, group, "s", ["neg"], buckets=16)
+    asc = running_totals(sc, group, "s", ["neg"])
     desc = running_totals(asc.withColumn("ns", -F.col("s")).withColumn("all", F.col("pos") + F.col("neg")),
-                          group, "ns", ["pos", "all"], buckets=16)
+                          group, "ns", ["pos", "all"])
     return desc
 
 
