@@ -49,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of the data folder ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table of ``root`` as a file stream (new files of the table arrive as new batches)."""
+    schema = spark.read.parquet(os.path.join(root, f"{name}.parquet")).schema
+    reader = spark.readStream.schema(schema).option("basePath", root)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # a glob keeps the source a directory listing even when the table is a single file
+    return reader.parquet(os.path.join(root, f"{name}.parqu[e]t"))
