@@ -179,3 +179,94 @@ def relabel(spark: SparkSession, root: str) -> DataFrame:
 
 def rebalance_classes(spark: SparkSession, root: str) -> DataFrame:
     return perturb.rebalance_classes(_holdout(spark, root), seed=7)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return; the tests compare
+# each job with it over the same tables.
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+_RAW_FIELDS = ",\n  ".join(
+    f"CASE WHEN len(parts) >= {i + 1} THEN regexp_replace(parts[{i + 1}], '^\\s+', '') END AS {c}"
+    for i, c in enumerate(CENSUS.raw_columns))
+
+RAW_LINES_SQL = f"""
+WITH l AS (
+  SELECT *, string_split(line, ',') AS parts FROM census_lines
+  WHERE {_trim_sql('line')} <> '' AND NOT starts_with(line, '|')
+    AND {_trim_sql("string_split(line, ',')[1]")} <> '')
+SELECT line_id, file_name, line_no, CAST(len(parts) AS INTEGER) AS n_fields,
+  {_RAW_FIELDS}
+FROM l
+"""
+
+
+def _clean_col(f) -> str:
+    t = _trim_sql(f.name)
+    if f.is_numeric:
+        return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({t} AS DOUBLE) END AS {f.name}")
+    if f.nullable:
+        return f"CASE WHEN {t} = '?' THEN '__missing__' ELSE {t} END AS {f.name}"
+    return f"{t} AS {f.name}"
+
+
+CLEAN_CENSUS_SQL = f"""
+WITH raw AS ({RAW_LINES_SQL}),
+c AS (
+  SELECT line_id, regexp_extract(file_name, '(?:^|/)(development|holdout)/', 1) AS source, n_fields,
+    {", ".join(_clean_col(f) for f in CENSUS.features)},
+    regexp_replace({_trim_sql('income')}, '\\.+$', '') AS income
+  FROM raw)
+SELECT line_id, source, {", ".join(CENSUS.names)}, income,
+  CAST(CASE WHEN income = '>50K' THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM c WHERE n_fields = 15 AND income IN ('<=50K', '>50K')
+"""
+
+VERIFY_LANDING_FILES_SQL = """
+WITH d AS (
+  SELECT file_name, sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS observed_sha256,
+         COUNT(*) AS observed_lines
+  FROM census_lines GROUP BY file_name)
+SELECT m.file_name, m.sha256 AS expected_sha256, d.observed_sha256,
+  CAST(COALESCE(d.observed_lines, 0) AS BIGINT) AS observed_lines,
+  CASE WHEN d.observed_sha256 IS NULL THEN 'missing'
+       WHEN lower(d.observed_sha256) = lower(m.sha256) THEN 'ok' ELSE 'mismatch' END AS status,
+  CASE WHEN d.observed_sha256 IS NULL THEN false WHEN lower(d.observed_sha256) = lower(m.sha256) THEN true
+       ELSE false END AS passed
+FROM file_manifest m LEFT JOIN d USING (file_name)
+"""
+
+CHECK_NULLS_SQL = f"""
+WITH c AS ({CLEAN_CENSUS_SQL}),
+n AS (
+  {" UNION ALL ".join(
+      f"SELECT source, '{f}' AS feature, COUNT(*) FILTER (WHERE {f} IS NULL"
+      f"{' OR isnan(' + f + ')' if f in CENSUS.numeric else ''}) AS n_null FROM c GROUP BY source"
+      for f in CENSUS.names)})
+SELECT source, feature, 'missing.nulls' AS "check", 'error' AS severity, CAST(n_null AS BIGINT) AS n_null
+FROM n WHERE n_null > 0
+"""
+
+CHECK_DUPLICATES_SQL = f"""
+WITH c AS ({CLEAN_CENSUS_SQL}),
+g AS (SELECT source, COUNT(*) AS k FROM c GROUP BY source, {", ".join(CENSUS.names)}, income),
+a AS (SELECT source, SUM(k) AS rows, COUNT(*) AS distinct_rows FROM g GROUP BY source)
+SELECT source, CAST(rows AS BIGINT) AS rows, CAST(rows - distinct_rows AS BIGINT) AS n_duplicates,
+  ROUND((rows - distinct_rows) / rows, 6) AS rate, (rows - distinct_rows) / rows > 0.25 AS warn
+FROM a
+"""
+
+DERIVE_FEATURES_SQL = f"""
+WITH c AS ({CLEAN_CENSUS_SQL})
+SELECT line_id, capital_gain - capital_loss AS net_capital,
+  CAST(CASE WHEN COALESCE(capital_gain, 0) > 0 OR COALESCE(capital_loss, 0) > 0 THEN 1 ELSE 0 END AS INTEGER)
+    AS has_capital_flow,
+  ln(1 + greatest(capital_gain, 0.0)) AS log_capital_gain,
+  CASE WHEN hours_per_week IS NULL OR isnan(hours_per_week) THEN 'nan' WHEN hours_per_week <= 34 THEN 'part_time'
+       WHEN hours_per_week <= 44 THEN 'full_time' ELSE 'overtime' END AS hours_band
+FROM c
+"""

@@ -134,3 +134,29 @@ def detection_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def detector_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return drift.detector_scorecard(read_table(spark, root, "drift_reports"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the verdict-log summaries and schema failures.
+
+DETECTION_DELAY_SQL = """
+WITH s AS (
+  SELECT scenario, series,
+    MIN(CASE WHEN drift_detected = 1 AND window_index BETWEEN 1 AND 10 THEN window_index END) AS delay
+  FROM drift_reports GROUP BY scenario, series)
+SELECT scenario, CAST(COUNT(*) AS BIGINT) AS series, CAST(COUNT(delay) AS BIGINT) AS detected,
+  CAST(COUNT(*) - COUNT(delay) AS BIGINT) AS never_detected, ROUND(AVG(delay), 3) AS mean_delay,
+  CAST(MAX(delay) AS INTEGER) AS max_delay
+FROM s GROUP BY scenario
+"""
+
+SCHEMA_FAILURES_SQL = """
+WITH d AS (SELECT DISTINCT ON (id) *, CAST(timezone('UTC', ts) AS DATE) AS day FROM prediction_log),
+n AS (
+  """ + " UNION ALL ".join(
+    f"SELECT model_name, day, '{f}' AS feature, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {f} IS NULL"
+    f"{' OR isnan(' + f + ')' if f in CENSUS.numeric else ''}) AS nulls FROM d GROUP BY model_name, day"
+    for f in CENSUS.names) + """)
+SELECT model_name, day, feature, 'null_values' AS failure, ROUND(nulls / rows, 6) AS null_rate
+FROM n WHERE nulls > 0
+"""

@@ -177,3 +177,201 @@ def production_model_card(spark: SparkSession, root: str) -> DataFrame:
                       "validation_roc_auc", "test_roc_auc", F.coalesce("rows_7d", F.lit(0)).cast("long").alias("rows_7d"),
                       "mean_probability_7d", F.coalesce("labelled_rows", F.lit(0)).cast("long").alias("labelled_rows"),
                       "live_roc_auc")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return; the tests compare
+# each job with it over the same tables.
+
+_DEDUPED = "(SELECT DISTINCT ON (id) * FROM prediction_log)"
+_LATEST_LABELS = r"""
+  (SELECT * FROM (
+     SELECT prediction_id, request_id, position, labelled_at, label,
+       COUNT(*) OVER (PARTITION BY prediction_id) AS n_labels,
+       MIN(label) OVER (PARTITION BY prediction_id) <> MAX(label) OVER (PARTITION BY prediction_id) AS changed,
+       ROW_NUMBER() OVER (PARTITION BY prediction_id ORDER BY labelled_at DESC, label DESC,
+                          request_id DESC, position DESC) AS rn
+     FROM (SELECT *, CASE regexp_replace(regexp_replace(income, '^\s+|\s+$', '', 'g'), '\.+$', '')
+                       WHEN '>50K' THEN 1 WHEN '<=50K' THEN 0 END AS label FROM outcome_labels)
+     WHERE label IS NOT NULL) WHERE rn = 1)
+"""
+
+MERGE_OUTCOME_LABELS_SQL = f"""
+SELECT prediction_id, request_id, position, CAST(label AS INTEGER) AS label, labelled_at,
+  CAST(n_labels AS BIGINT) AS n_labels, changed
+FROM {_LATEST_LABELS}
+"""
+
+LABELLED_TRAFFIC_SQL = f"""
+SELECT d.id, d.model_name, d.model_version, d.ts, d.probability, d.prediction, CAST(l.label AS INTEGER) AS label,
+  l.labelled_at
+FROM {_DEDUPED} d JOIN {_LATEST_LABELS} l ON l.prediction_id = d.id
+"""
+
+_SCORED = f"""
+  s AS (SELECT model_name, probability AS s, SUM(label) AS pos, SUM(1 - label) AS neg
+        FROM ({LABELLED_TRAFFIC_SQL}) GROUP BY 1, 2),
+  r AS (SELECT *,
+          COALESCE(SUM(neg) OVER (PARTITION BY model_name ORDER BY s
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below,
+          SUM(pos) OVER (PARTITION BY model_name ORDER BY s DESC) AS pos_ge,
+          SUM(pos + neg) OVER (PARTITION BY model_name ORDER BY s DESC) AS all_ge
+        FROM s)
+"""
+
+ROC_AUC_SQL = f"""
+WITH {_SCORED}
+SELECT model_name, CAST(SUM(pos + neg) AS BIGINT) AS rows, CAST(SUM(pos) AS BIGINT) AS positives,
+  CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
+       THEN ROUND(SUM(pos * (neg_below + neg / 2.0)) / (SUM(pos) * SUM(neg)), 6) END AS roc_auc
+FROM r GROUP BY model_name
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH {_SCORED}
+SELECT model_name, CAST(SUM(pos + neg) AS BIGINT) AS rows, CAST(SUM(pos) AS BIGINT) AS positives,
+  CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0 THEN ROUND(SUM(pos * pos_ge / all_ge) / SUM(pos), 6) END AS pr_auc
+FROM r GROUP BY model_name
+"""
+
+CONFUSION_METRICS_SQL = f"""
+WITH t AS ({LABELLED_TRAFFIC_SQL}),
+c AS (SELECT model_name,
+        COUNT(*) FILTER (WHERE probability < 0.5 AND label = 0) AS tn,
+        COUNT(*) FILTER (WHERE probability >= 0.5 AND label = 0) AS fp,
+        COUNT(*) FILTER (WHERE probability < 0.5 AND label = 1) AS fn,
+        COUNT(*) FILTER (WHERE probability >= 0.5 AND label = 1) AS tp FROM t GROUP BY model_name)
+SELECT model_name, CAST(tn AS BIGINT) AS tn, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+  CAST(tp AS BIGINT) AS tp,
+  ROUND(CASE WHEN tp + tn + fp + fn = 0 THEN 0 ELSE (tp + tn) / (tp + tn + fp + fn) END, 6) AS accuracy,
+  ROUND(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 6) AS precision,
+  ROUND(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 6) AS recall,
+  ROUND(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, 6) AS f1
+FROM c
+"""
+
+CALIBRATION_LOSSES_SQL = f"""
+WITH t AS ({LABELLED_TRAFFIC_SQL}),
+q AS (SELECT *, least(greatest(probability, 2.220446049250313e-16), 1 - 2.220446049250313e-16) AS q FROM t)
+SELECT model_name, CAST(COUNT(*) AS BIGINT) AS rows,
+  ROUND(AVG((probability - label) * (probability - label)), 6) AS brier,
+  CASE WHEN MIN(label) <> MAX(label)
+       THEN ROUND(-AVG(label * ln(q) + (1 - label) * ln(1 - q)), 6) END AS log_loss
+FROM q GROUP BY model_name
+"""
+
+PREDICTION_COUNTS_SQL = f"""
+SELECT model_name, model_version, CAST(COUNT(*) AS BIGINT) AS records,
+  CAST(COUNT(*) FILTER (WHERE prediction = 0) AS BIGINT) AS class_0,
+  CAST(COUNT(*) FILTER (WHERE prediction = 1) AS BIGINT) AS class_1,
+  [{", ".join(f"CAST(COUNT(*) FILTER (WHERE probability <= {e}) AS BIGINT)" for e in logs.SCORE_EDGES)},
+   CAST(COUNT(*) AS BIGINT)] AS le_counts,
+  ROUND(SUM(probability), 6) AS score_sum
+FROM {_DEDUPED} GROUP BY model_name, model_version
+"""
+
+LATENCY_HISTOGRAM_SQL = f"""
+WITH e(le) AS (VALUES {", ".join(f"({float(x)})" for x in logs.LATENCY_EDGES_SECONDS)}, ('Infinity'::DOUBLE))
+SELECT r.endpoint, e.le, CAST(COUNT(*) FILTER (WHERE r.duration_ms / 1000.0 <= e.le) AS BIGINT) AS count,
+  ROUND((SELECT SUM(duration_ms / 1000.0) FROM http_requests x WHERE x.endpoint = r.endpoint), 6) AS sum_seconds
+FROM http_requests r CROSS JOIN e GROUP BY r.endpoint, e.le
+"""
+
+REQUEST_COUNTS_SQL = """
+SELECT 'requests' AS counter, endpoint, method, CAST(status_code AS VARCHAR) AS status, NULL AS error_type,
+  NULL AS outcome, CAST(COUNT(*) AS BIGINT) AS count
+FROM http_requests GROUP BY endpoint, method, status_code
+UNION ALL
+SELECT 'errors', COALESCE(r.endpoint, 'unknown'), NULL, NULL, e.kind, NULL, CAST(COUNT(*) AS BIGINT)
+FROM service_events e LEFT JOIN http_requests r USING (request_id)
+WHERE e.request_id IS NOT NULL GROUP BY 2, 5
+UNION ALL
+SELECT 'loads', NULL, NULL, NULL, NULL, outcome, CAST(COUNT(*) AS BIGINT) FROM (
+  SELECT CASE WHEN status_code = 200 THEN 'success' ELSE 'failure' END AS outcome
+  FROM http_requests WHERE endpoint = '/admin/reload'
+  UNION ALL SELECT 'failure' FROM service_events WHERE kind = 'model_load_failed') GROUP BY outcome
+"""
+
+LATENCY_SUMMARY_SQL = """
+SELECT model_name, client, CAST(COUNT(*) AS BIGINT) AS requests,
+  CAST(COUNT(*) FILTER (WHERE status_code <> 200) AS BIGINT) AS failures,
+  ROUND(COUNT(*) FILTER (WHERE status_code <> 200) / COUNT(*), 6) AS error_rate,
+  (epoch_us(MAX(finished_at)) - epoch_us(MIN(started_at))) / 1e6 AS wall_seconds,
+  CASE WHEN epoch_us(MAX(finished_at)) > epoch_us(MIN(started_at))
+       THEN ROUND(COUNT(*) / ((epoch_us(MAX(finished_at)) - epoch_us(MIN(started_at))) / 1e6), 2) END
+    AS throughput_rps,
+  CASE WHEN epoch_us(MAX(finished_at)) > epoch_us(MIN(started_at))
+       THEN ROUND(COALESCE(SUM(n_records) FILTER (WHERE status_code = 200), 0)
+                  / ((epoch_us(MAX(finished_at)) - epoch_us(MIN(started_at))) / 1e6), 2) END
+    AS records_per_second,
+  ROUND(quantile_cont(duration_ms, 0.5), 3) AS p50_ms, ROUND(quantile_cont(duration_ms, 0.9), 3) AS p90_ms,
+  ROUND(quantile_cont(duration_ms, 0.95), 3) AS p95_ms, ROUND(quantile_cont(duration_ms, 0.99), 3) AS p99_ms,
+  ROUND(MAX(duration_ms), 3) AS max_ms, ROUND(AVG(duration_ms), 3) AS mean_ms
+FROM http_requests WHERE endpoint = '/predict' GROUP BY model_name, client
+"""
+
+PROMOTION_GATE_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN isnan(candidate_metric) THEN NULL ELSE candidate_metric END AS cand FROM gate_evidence),
+d AS (
+  SELECT *, ROUND(cand - incumbent_metric, 6) AS delta,
+    CASE WHEN candidate_p50_ms IS NOT NULL AND candidate_p50_ms <> 0 AND incumbent_p50_ms IS NOT NULL
+              AND incumbent_p50_ms <> 0 THEN candidate_p50_ms / incumbent_p50_ms
+         WHEN candidate_p95_ms IS NOT NULL AND candidate_p95_ms <> 0 AND incumbent_p95_ms IS NOT NULL
+              AND incumbent_p95_ms <> 0 THEN candidate_p95_ms / incumbent_p95_ms END AS latency_ratio
+  FROM e),
+f AS (
+  SELECT *, list_filter([
+    CASE WHEN validation_errors > 0 THEN 'require_clean_validation' END,
+    CASE WHEN training_rows < 5000 THEN 'min_training_rows' END,
+    CASE WHEN cand IS NULL OR cand < 0.85 THEN 'min_candidate_roc_auc' END,
+    CASE WHEN latency_ratio > 1.5 THEN 'max_latency_ratio' END,
+    CASE WHEN latency_ratio IS NULL AND candidate_p95_ms > 50 THEN 'max_p95_latency_ms' END,
+    CASE WHEN delta IS NOT NULL AND delta < 0 THEN 'max_allowed_degradation'
+         WHEN delta IS NOT NULL AND delta < 0.002 THEN 'min_absolute_improvement' END], lambda x: x IS NOT NULL)
+    AS failed_criteria
+  FROM d)
+SELECT evidence_id, model_name, candidate_version, delta, latency_ratio, failed_criteria,
+  CASE WHEN len(failed_criteria) > 0 THEN 'reject' ELSE 'promote' END AS decision
+FROM f
+"""
+
+ALIAS_STATE_SQL = """
+WITH m AS (SELECT DISTINCT ON (move_id) * FROM alias_moves),
+l AS (SELECT model_name, alias, arg_max(version, (moved_at, move_id)) AS version,
+        arg_max(move_id, (moved_at, move_id)) AS move_id, MAX(moved_at) AS moved_at,
+        arg_max(action, (moved_at, move_id)) AS action, COUNT(*) AS moves
+      FROM m GROUP BY model_name, alias)
+SELECT l.model_name, l.alias, CAST(l.version AS INTEGER) AS version, l.move_id, l.moved_at, l.action,
+  CAST(l.moves AS BIGINT) AS moves,
+  CASE WHEN l.version IS NULL THEN NULL ELSE EXISTS (
+    SELECT 1 FROM model_versions v WHERE v.model_name = l.model_name AND v.version = l.version) END AS registered
+FROM l
+"""
+
+PRODUCTION_TIMELINE_SQL = """
+WITH p AS (SELECT DISTINCT ON (move_id) * FROM alias_moves WHERE alias = 'production')
+SELECT model_name, move_id, action, CAST(version AS INTEGER) AS version,
+  CAST(LAG(version) OVER w AS INTEGER) AS prior_version, moved_at AS valid_from, LEAD(moved_at) OVER w AS valid_to,
+  COALESCE(version = LAG(version) OVER w, false) AS noop
+FROM p WINDOW w AS (PARTITION BY model_name ORDER BY moved_at, move_id)
+"""
+
+BEST_RUN_SQL = """
+WITH c AS (
+  SELECT model_name, run_id, started_at, params['estimator'] AS estimator, metrics['validation_roc_auc'] AS value
+  FROM training_runs
+  WHERE status = 'FINISHED' AND metrics['validation_roc_auc'] IS NOT NULL AND NOT isnan(metrics['validation_roc_auc'])),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY model_name ORDER BY value DESC, started_at DESC, run_id) AS rn,
+        COUNT(*) OVER (PARTITION BY model_name) AS n FROM c)
+SELECT model_name, run_id, 'validation_roc_auc' AS metric, value, started_at, estimator,
+  CAST(n AS BIGINT) AS n_candidates
+FROM r WHERE rn = 1
+"""
+
+BAND_FEATURE_SQL = f"""
+SELECT id, hours_per_week,
+  CASE WHEN hours_per_week IS NULL OR isnan(hours_per_week) THEN 'nan' WHEN hours_per_week <= 34 THEN 'part_time'
+       WHEN hours_per_week <= 44 THEN 'full_time' ELSE 'overtime' END AS hours_band
+FROM {_DEDUPED}
+"""
