@@ -170,7 +170,9 @@ def weighted_resample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inject_missing(spark: SparkSession, root: str) -> DataFrame:
-    return perturb.inject_missing(_holdout(spark, root), "occupation", "hours_per_week", 0.3, seed=7)
+    """Schema-break scenario: occupation dropped, hours per week nulled on an exact 30% of rows."""
+    out = perturb.inject_missing(_holdout(spark, root), "occupation", "hours_per_week", 0.3, seed=7)
+    return out.select("line_id", "hours_per_week", "age", "workclass", "native_country")
 
 
 def relabel(spark: SparkSession, root: str) -> DataFrame:
