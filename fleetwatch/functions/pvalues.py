@@ -30,8 +30,9 @@ def _kolmogorov_cdf_exact(n: int, d: float) -> float:
     H[m - 1, :] -= powers[::-1]
     if 2 * h - 1 > 0:
         H[m - 1, 0] += (2 * h - 1) ** m
-    fact = np.array([math.factorial(int(v)) if v > 0 else 1 for v in range(m + 1)], dtype=float)
-    H = np.where(diff > 0, H / fact[np.clip(diff, 0, m)], H)
+    # 1 / g! for g = 0..m; exp(-lgamma) underflows to 0 instead of overflowing
+    inv_fact = np.array([math.exp(-math.lgamma(v + 1)) for v in range(m + 1)])
+    H = np.where(diff > 0, H * inv_fact[np.clip(diff, 0, m)], H)
     # H^n with a running power-of-ten exponent to avoid overflow.
     result = np.eye(m)
     r_exp = 0

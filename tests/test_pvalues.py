@@ -28,3 +28,12 @@ def test_chi2_closed_form_two_degrees():
 def test_chi2_published_value():
     assert abs(chi2_sf(8.468302, 7) - 0.293114) < 1e-6
     assert chi2_sf(0.0, 3) == 1.0
+
+
+def test_ks_large_windows_stay_finite():
+    # floor(n * d) near the exact-method limit needs factorials beyond double range
+    for n, d in ((2199, 0.08), (9000, 0.02), (5000, 0.0399)):
+        p = kolmogorov_sf(d, n)
+        assert 0.0 <= p <= 1.0
+    # both methods agree around the switch between them
+    assert abs(kolmogorov_sf(199.5 / 10000, 10000) - kolmogorov_sf(200.5 / 10000, 10000)) < 2e-3
