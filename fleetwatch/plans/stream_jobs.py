@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_root, read_stream
-from ..streaming import counters, drift_monitor
+from ..streaming import alerts, counters, drift_monitor
 from .drift_jobs import development_baseline
 
 
@@ -44,3 +44,14 @@ def drift_stream(spark: SparkSession, root: str) -> DataFrame:
                                     f"{base}/chk"))
     drift_monitor.finish(spark, baseline, f"{base}/out")
     return drift_monitor.drift_stream_result(spark, f"{base}/out")
+
+
+def service_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _run_dir(spark, "service-alerts")
+    writers = alerts.service_alerts_stream(read_stream(spark, root, "http_requests"),
+                                           read_stream(spark, root, "service_events"),
+                                           read_stream(spark, root, "prediction_log"), f"{base}/out", f"{base}/chk")
+    for w in writers:
+        _run(w)
+    alerts.finish(spark, f"{base}/out")
+    return alerts.service_alerts_result(spark, f"{base}/out")
