@@ -272,3 +272,18 @@ SELECT line_id, capital_gain - capital_loss AS net_capital,
        WHEN hours_per_week <= 44 THEN 'full_time' ELSE 'overtime' END AS hours_band
 FROM c
 """
+
+def _range_sql(n: str) -> str:
+    lo, hi = CENSUS[n].minimum, CENSUS[n].maximum
+    return (f"SELECT source, '{n}' AS feature, 'range.below_minimum' AS check_id, CAST({lo} AS DOUBLE) AS bound, "
+            f"MIN({n}) FILTER (WHERE {n} < {lo}) AS observed, COUNT(*) FILTER (WHERE {n} < {lo}) AS k "
+            f"FROM c GROUP BY source UNION ALL "
+            f"SELECT source, '{n}', 'range.above_maximum', CAST({hi} AS DOUBLE), "
+            f"MAX({n}) FILTER (WHERE {n} > {hi}), COUNT(*) FILTER (WHERE {n} > {hi}) FROM c GROUP BY source")
+
+
+CHECK_RANGES_SQL = (
+    f"WITH c AS ({CLEAN_CENSUS_SQL}),\nv AS ("
+    + " UNION ALL ".join(_range_sql(n) for n in CENSUS.numeric)
+    + ')\nSELECT source, feature, check_id AS "check", bound, observed, CAST(k AS BIGINT) AS n_violations '
+    "FROM v WHERE k > 0")

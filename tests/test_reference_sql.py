@@ -20,6 +20,9 @@ CASES = [
     ("verify_landing_files", C.verify_landing_files, C.VERIFY_LANDING_FILES_SQL, ["file_name"]),
     ("check_nulls", C.check_nulls, C.CHECK_NULLS_SQL, ["source", "feature"]),
     ("check_duplicates", C.check_duplicates, C.CHECK_DUPLICATES_SQL, ["source"]),
+    ("check_ranges", C.check_ranges, C.CHECK_RANGES_SQL, ["source", "feature", "check"]),
+    ("dedupe_prediction_log", M.dedupe_prediction_log, M.DEDUPE_PREDICTION_LOG_SQL, ["id"]),
+    ("serving_data_quality", M.serving_data_quality, M.SERVING_DATA_QUALITY_SQL, ["model_name", "day", "feature"]),
     ("derive_features", C.derive_features, C.DERIVE_FEATURES_SQL, ["line_id"]),
     ("merge_outcome_labels", M.merge_outcome_labels, M.MERGE_OUTCOME_LABELS_SQL, ["prediction_id"]),
     ("labelled_traffic", M.labelled_traffic, M.LABELLED_TRAFFIC_SQL, ["id"]),
