@@ -287,3 +287,25 @@ CHECK_RANGES_SQL = (
     + " UNION ALL ".join(_range_sql(n) for n in CENSUS.numeric)
     + ')\nSELECT source, feature, check_id AS "check", bound, observed, CAST(k AS BIGINT) AS n_violations '
     "FROM v WHERE k > 0")
+
+CHECK_TYPES_SQL = (
+    f"WITH raw AS ({RAW_LINES_SQL}),\nr AS (SELECT *, regexp_extract(file_name, '(?:^|/)(development|holdout)/', 1) "
+    "AS source FROM raw WHERE n_fields = 15),\nv AS ("
+    + " UNION ALL ".join(
+        f"SELECT source, '{n}' AS feature, COUNT(*) FILTER (WHERE {n} IS NOT NULL AND NOT regexp_full_match("
+        f"trim({n}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')) AS k FROM r GROUP BY source" for n in CENSUS.numeric)
+    + ')\nSELECT source, feature, \'types.numeric\' AS "check", \'error\' AS severity, '
+    "CAST(k AS BIGINT) AS n_uncoercible FROM v WHERE k > 0")
+
+
+def _unknown_sql(f) -> str:
+    levels = ", ".join("'" + v.replace("'", "''") + "'" for v in f.allowed_levels)
+    return f"SELECT source, '{f.name}' AS feature, {f.name} AS value FROM c WHERE {f.name} IS NOT NULL " \
+           f"AND {f.name} NOT IN ({levels})"
+
+
+CHECK_LEVELS_SQL = (
+    f"WITH c AS ({CLEAN_CENSUS_SQL}),\nu AS (SELECT DISTINCT * FROM ("
+    + " UNION ALL ".join(_unknown_sql(CENSUS[n]) for n in CENSUS.categorical)
+    + '))\nSELECT source, feature, \'categories.unknown_level\' AS "check", CAST(COUNT(*) AS BIGINT) AS n_unknown, '
+    "list_slice(list(value ORDER BY value), 1, 20) AS unknown FROM u GROUP BY source, feature")

@@ -399,3 +399,17 @@ def _quality_sql(f) -> str:
 SERVING_DATA_QUALITY_SQL = (
     "WITH d AS (SELECT DISTINCT ON (id) *, CAST(timezone('UTC', ts) AS DATE) AS day FROM prediction_log)\n"
     + "\nUNION ALL\n".join(_quality_sql(f) for f in CENSUS.features))
+
+TRAFFIC_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (id) * FROM prediction_log),
+w AS (SELECT * FROM d WHERE ts <= (SELECT MAX(ts) FROM d))
+SELECT m.model_name, NULL AS model_version, CAST(COUNT(w.id) AS BIGINT) AS rows,
+  ROUND(AVG(w.probability), 6) AS mean_probability, MIN(w.probability) AS min_probability,
+  MAX(w.probability) AS max_probability,
+  ROUND(AVG(CASE WHEN w.latency_ms IS NOT NULL THEN w.latency_ms / w.batch_size END), 6) AS mean_latency_per_record
+FROM (SELECT DISTINCT model_name FROM d) m LEFT JOIN w USING (model_name) GROUP BY m.model_name
+UNION ALL
+SELECT model_name, model_version, CAST(COUNT(*) AS BIGINT), ROUND(AVG(probability), 6), MIN(probability),
+  MAX(probability), ROUND(AVG(CASE WHEN latency_ms IS NOT NULL THEN latency_ms / batch_size END), 6)
+FROM w GROUP BY model_name, model_version
+"""

@@ -21,6 +21,9 @@ CASES = [
     ("check_nulls", C.check_nulls, C.CHECK_NULLS_SQL, ["source", "feature"]),
     ("check_duplicates", C.check_duplicates, C.CHECK_DUPLICATES_SQL, ["source"]),
     ("check_ranges", C.check_ranges, C.CHECK_RANGES_SQL, ["source", "feature", "check"]),
+    ("check_types", C.check_types, C.CHECK_TYPES_SQL, ["source", "feature"]),
+    ("check_levels", C.check_levels, C.CHECK_LEVELS_SQL, ["source", "feature"]),
+    ("traffic_summary", M.traffic_summary, M.TRAFFIC_SUMMARY_SQL, ["model_name", "model_version"]),
     ("dedupe_prediction_log", M.dedupe_prediction_log, M.DEDUPE_PREDICTION_LOG_SQL, ["id"]),
     ("serving_data_quality", M.serving_data_quality, M.SERVING_DATA_QUALITY_SQL, ["model_name", "day", "feature"]),
     ("derive_features", C.derive_features, C.DERIVE_FEATURES_SQL, ["line_id"]),
