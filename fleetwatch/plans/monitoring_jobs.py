@@ -413,3 +413,22 @@ SELECT model_name, model_version, CAST(COUNT(*) AS BIGINT), ROUND(AVG(probabilit
   MAX(probability), ROUND(AVG(CASE WHEN latency_ms IS NOT NULL THEN latency_ms / batch_size END), 6)
 FROM w GROUP BY model_name, model_version
 """
+
+SERVED_VERSION_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT ON (move_id) * FROM alias_moves WHERE alias = 'production'),
+t AS (SELECT model_name, version, moved_at AS valid_from,
+        LEAD(moved_at) OVER (PARTITION BY model_name ORDER BY moved_at, move_id) AS valid_to FROM p),
+r AS (SELECT * FROM http_requests WHERE endpoint = '/predict' AND status_code = 200 AND model_version IS NOT NULL),
+j AS (SELECT r.*, t.version AS expected FROM r LEFT JOIN t
+        ON t.model_name = r.model_name AND r.started_at >= t.valid_from
+       AND (t.valid_to IS NULL OR r.started_at < t.valid_to))
+SELECT model_name, CAST(timezone('UTC', started_at) AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS requests,
+  CAST(COUNT(*) FILTER (WHERE expected IS NOT NULL AND model_version = CAST(expected AS VARCHAR)) AS BIGINT)
+    AS matching,
+  CAST(COUNT(*) FILTER (WHERE expected IS NOT NULL AND model_version <> CAST(expected AS VARCHAR)) AS BIGINT)
+    AS mismatching,
+  CAST(COUNT(*) FILTER (WHERE expected IS NULL) AS BIGINT) AS unresolved,
+  ROUND(COUNT(*) FILTER (WHERE expected IS NOT NULL AND model_version <> CAST(expected AS VARCHAR)) / COUNT(*), 6)
+    AS mismatch_rate
+FROM j GROUP BY 1, 2
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("check_types", C.check_types, C.CHECK_TYPES_SQL, ["source", "feature"]),
     ("check_levels", C.check_levels, C.CHECK_LEVELS_SQL, ["source", "feature"]),
     ("traffic_summary", M.traffic_summary, M.TRAFFIC_SUMMARY_SQL, ["model_name", "model_version"]),
+    ("served_version_audit", M.served_version_audit, M.SERVED_VERSION_AUDIT_SQL, ["model_name", "day"]),
     ("dedupe_prediction_log", M.dedupe_prediction_log, M.DEDUPE_PREDICTION_LOG_SQL, ["id"]),
     ("serving_data_quality", M.serving_data_quality, M.SERVING_DATA_QUALITY_SQL, ["model_name", "day", "feature"]),
     ("derive_features", C.derive_features, C.DERIVE_FEATURES_SQL, ["line_id"]),
