@@ -96,7 +96,7 @@ def interval_lookup(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
 
 
 def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tuple[str, int, int]],
-                    value: str = "value", count: str = "count") -> DataFrame:
+                    value: str = "value", count: str = "count", float_rank: bool = False) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     ``vc`` holds (keys..., value, count). For each (name, num, den) the quantile sits at
@@ -115,10 +115,17 @@ def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tupl
         width.alias("_rw"))
     fr = F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(a).alias("num"), F.lit(b).alias("den"))
                    for nm, a, b in fractions])
-    pos = n.select(*keys, "_n", F.explode(fr).alias("f")).select(
-        *keys, "_n", F.col("f.name").alias("_name"),
-        F.expr("((_n - 1) * f.num) div f.den").alias("_p0"),
-        F.expr("((_n - 1) * f.num) % f.den").alias("_fn"), F.col("f.den").alias("_den"))
+    pos = n.select(*keys, "_n", F.explode(fr).alias("f"))
+    if float_rank:
+        # position (n - 1) * q in floating point, the convention of common percentile functions
+        h = (F.col("_n") - 1) * (F.col("f.num").cast("double") / F.col("f.den"))
+        pos = pos.select(*keys, "_n", F.col("f.name").alias("_name"), F.floor(h).alias("_p0"),
+                         (h - F.floor(h)).alias("_fn"), F.lit(1.0).alias("_den"))
+    else:
+        pos = pos.select(
+            *keys, "_n", F.col("f.name").alias("_name"),
+            F.expr("((_n - 1) * f.num) div f.den").alias("_p0"),
+            F.expr("((_n - 1) * f.num) % f.den").alias("_fn"), F.col("f.den").alias("_den"))
     pts = pos.select(*keys, "_n", "_name", "_fn", "_den", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("_p0").alias("r")),
         F.struct(F.lit(1).alias("side"), F.least(F.col("_p0") + 1, F.col("_n") - 1).alias("r")))).alias("pt")).select(
@@ -130,15 +137,15 @@ def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tupl
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("x1"),
         F.first("_fn").alias("_fn"), F.first("_den").alias("_den"), F.first("_n").alias("n"))
     t = F.col("_fn") / F.col("_den")
-    return q.select(*keys, F.col("_name").alias("name"),
-                    (F.col("x0") + (F.col("x1") - F.col("x0")) * t).alias("quantile"), "n")
+    lerp = (F.col("x0") * (1 - t) + F.col("x1") * t) if float_rank else (F.col("x0") + (F.col("x1") - F.col("x0")) * t)
+    return q.select(*keys, F.col("_name").alias("name"), lerp.alias("quantile"), "n")
 
 
 def exact_quantiles_wide(df: DataFrame, keys: Sequence[str], column: str,
-                         fractions: Sequence[tuple[str, int, int]]) -> DataFrame:
+                         fractions: Sequence[tuple[str, int, int]], float_rank: bool = True) -> DataFrame:
     """``exact_quantiles`` of a raw column, one column per named fraction."""
     keys = list(keys)
     vc = df.where(F.col(column).isNotNull()).groupBy(*keys, F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("count"))
-    q = exact_quantiles(vc, keys, fractions)
+    q = exact_quantiles(vc, keys, fractions, float_rank=float_rank)
     return q.groupBy(*keys).pivot("name", [nm for nm, _, _ in fractions]).agg(F.first("quantile"))

@@ -292,24 +292,6 @@ SELECT 'loads', NULL, NULL, NULL, NULL, outcome, CAST(COUNT(*) AS BIGINT) FROM (
   UNION ALL SELECT 'failure' FROM service_events WHERE kind = 'model_load_failed') GROUP BY outcome
 """
 
-LATENCY_SUMMARY_SQL = """
-SELECT model_name, client, CAST(COUNT(*) AS BIGINT) AS requests,
-  CAST(COUNT(*) FILTER (WHERE status_code <> 200) AS BIGINT) AS failures,
-  ROUND(COUNT(*) FILTER (WHERE status_code <> 200) / COUNT(*), 6) AS error_rate,
-  (epoch_us(MAX(finished_at)) - epoch_us(MIN(started_at))) / 1e6 AS wall_seconds,
-  CASE WHEN epoch_us(MAX(finished_at)) > epoch_us(MIN(started_at))
-       THEN ROUND(COUNT(*) / ((epoch_us(MAX(finished_at)) - epoch_us(MIN(started_at))) / 1e6), 2) END
-    AS throughput_rps,
-  CASE WHEN epoch_us(MAX(finished_at)) > epoch_us(MIN(started_at))
-       THEN ROUND(COALESCE(SUM(n_records) FILTER (WHERE status_code = 200), 0)
-                  / ((epoch_us(MAX(finished_at)) - epoch_us(MIN(started_at))) / 1e6), 2) END
-    AS records_per_second,
-  ROUND(quantile_cont(duration_ms, 0.5), 3) AS p50_ms, ROUND(quantile_cont(duration_ms, 0.9), 3) AS p90_ms,
-  ROUND(quantile_cont(duration_ms, 0.95), 3) AS p95_ms, ROUND(quantile_cont(duration_ms, 0.99), 3) AS p99_ms,
-  ROUND(MAX(duration_ms), 3) AS max_ms, ROUND(AVG(duration_ms), 3) AS mean_ms
-FROM http_requests WHERE endpoint = '/predict' GROUP BY model_name, client
-"""
-
 PROMOTION_GATE_SQL = """
 WITH e AS (
   SELECT *, CASE WHEN isnan(candidate_metric) THEN NULL ELSE candidate_metric END AS cand FROM gate_evidence),

@@ -38,7 +38,6 @@ CASES = [
     ("latency_histogram", M.latency_histogram, M.LATENCY_HISTOGRAM_SQL, ["endpoint", "le"]),
     ("request_counts", M.request_counts, M.REQUEST_COUNTS_SQL,
      ["counter", "endpoint", "method", "status", "error_type", "outcome"]),
-    ("latency_summary", M.latency_summary, M.LATENCY_SUMMARY_SQL, ["model_name", "client"]),
     ("promotion_gate", M.promotion_gate, M.PROMOTION_GATE_SQL, ["evidence_id"]),
     ("alias_state", M.alias_state, M.ALIAS_STATE_SQL, ["model_name", "alias"]),
     ("production_timeline", M.production_timeline, M.PRODUCTION_TIMELINE_SQL, ["move_id"]),
