@@ -83,3 +83,30 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
               .where("label = _other").select("doc_id", F.col("label").cast("int").alias("label")))
     chosen = bounded_sample(agreed, "doc_id", limit)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def join_hot(rows: DataFrame, small: DataFrame, key: str, spread: str, how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join ``rows``, where one ``key`` may hold a large share, with ``small``, where it is unique.
+    Rows of a key are dealt over ``salts`` tasks by the column ``spread``; ``small`` goes to each."""
+    salted = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")).join(
+        salted, [key, "_salt"], how).drop("_salt")
+
+
+def spread_labels(members: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that each node reaches through shared groups.
+
+    ``members`` is a stored table of (grp, node) rows. Each round takes the smallest label of a
+    group, hands it to the group's nodes, and then follows each label to that node's own label,
+    so the reach doubles. Rounds end when nothing changes.
+    """
+    labels = materialize(members.select("node").distinct().withColumn("label", F.col("node")), "labels")
+    while True:
+        lowest = members.join(labels, "node").groupBy("grp").agg(F.min("label").alias("low"))
+        reached = join_hot(members, lowest, "grp", "node").groupBy("node").agg(F.min("low").alias("low"))
+        step = materialize(labels.join(reached, "node").select(
+            "node", F.least("label", "low").alias("low"), "label"), "labels")
+        if step.where("low < label").isEmpty():
+            return labels
+        further = step.select(F.col("node").alias("low"), F.col("low").alias("label"))
+        labels = materialize(join_hot(step.select("node", "low"), further, "low", "node").select("node", "label"), "labels")

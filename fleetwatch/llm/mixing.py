@@ -78,7 +78,7 @@ def fit_domains(labelled: DataFrame, limit: int = LABELLED_LIMIT, smoothing: flo
     return Domains(names, size / size.sum(), np.log(count / count.sum(axis=1, keepdims=True)))
 
 
-def memberships(docs: DataFrame, domains: Domains, keep: list[str] | None = None) -> DataFrame:
+def memberships(docs: DataFrame, domains: Domains, keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row, its ``n_tokens`` (words) and ``p``, one posterior per domain."""
     keep = keep or ["doc_id"]
     kinds = dict(docs.dtypes)
@@ -88,7 +88,7 @@ def memberships(docs: DataFrame, domains: Domains, keep: list[str] | None = None
             "n_tokens": [len((t or "").split()) for t in columns[-1]],
             "p": [domains.posteriors(t) for t in columns[-1]]}
 
-    return map_rows(docs.select(*keep, docs["text"].alias("_text")), make,
+    return map_rows(docs.select(*keep, docs[text].alias("_text")), make,
                     ", ".join(f"`{k}` {kinds[k]}" for k in keep) + ", n_tokens long, p array<double>")
 
 
@@ -161,3 +161,15 @@ def mix_documents(spark: SparkSession, root: str, weights: Mapping[str, float] |
     names = F.array(*[F.lit(n) for n in domains.names])
     return members.select("doc_id", "n_tokens", F.map_from_arrays(names, "p").alias("posteriors"), rate.alias("rate"),
                           copies(rate, F.col("doc_id")).alias("copies"))
+
+
+def repeat_documents(docs: DataFrame, domains: Domains, targets: np.ndarray | None = None) -> DataFrame:
+    """``docs`` with each row repeated as its fitted rate says; all columns stay as they are. With
+    the smoothed targets every rate is about 1 or more, so no document goes."""
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # extra columns may have any name
+    key, text = (f"c{docs.columns.index(c)}" for c in ("doc_id", "text"))
+    members = memberships(plain, domains, plain.columns, text)
+    rate, _, _ = fit_rates(materialize(members.select("n_tokens", "p"), "memberships"), targets)
+    whole = F.greatest(copies(rate, F.col(key)), F.lit(1 if targets is None else 0))
+    return members.withColumn("copy", F.explode(F.array_repeat(F.lit(1), whole))).select(
+        *[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])

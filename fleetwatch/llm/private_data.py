@@ -189,9 +189,9 @@ def redact(docs: DataFrame) -> DataFrame:
     overlap, the one that starts first counts. Other columns and texts without spans stay as
     they are."""
     spans = find_private_data(docs.select("doc_id", "text")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-        F.sort_array(F.transform(all_spans(), lambda m: F.struct(m["s"].alias("s"), m["e"].alias("e"), m["kind"].alias("kind")))).alias("_spans"),
-    ).where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"])
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"),
+        F.sort_array(F.transform(all_spans(), lambda m: F.struct(m["s"].alias("s"), m["e"].alias("e"), m["kind"].alias("kind")))).alias("__spans"),
+    ).where(F.size("__spans") > 0).dropDuplicates(["__id", "__hash"])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(done: Column, m: Column) -> Column:
@@ -199,7 +199,7 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.when(m["s"] < done["at"], done).otherwise(F.struct(
             m["e"].alias("at"), F.concat(done["parts"], F.array(kept, F.concat(F.lit("<"), m["kind"], F.lit(">")))).alias("parts")))
 
-    clean = F.aggregate("_spans", start, cut, lambda done: F.concat(
+    clean = F.aggregate("__spans", start, cut, lambda done: F.concat(
         F.concat_ws("", done["parts"]), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    joined = docs.join(spans, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    joined = docs.join(spans, docs.doc_id.eqNullSafe(F.col("__id")) & (F.xxhash64(docs.text) == F.col("__hash")), "left")
+    return joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
