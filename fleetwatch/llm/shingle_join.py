@@ -27,10 +27,11 @@ from .common import bounded_sample, join_hot, map_rows, materialize, spread_labe
 
 WORDS = 5  # per shingle
 PERCENT = 75  # least Jaccard similarity of a link
-GROUPS = 64  # coordinates of a point
+GROUPS = 256  # coordinates of a point
+SMALL = 64  # classes at one shingle that are paired at once; the R-tree handles more
 LEAF = 32  # points per leaf of the R-tree
 CHUNK = 100  # members of a family per chunk
-ORDER_SAMPLE = 20_000  # documents whose frequent shingles are put last; it changes speed, not results
+ORDER_SAMPLE = 5_000  # documents whose frequent shingles are put last; it changes speed, not results
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -109,7 +110,7 @@ def true_links(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return forest(len(sets), near)
 
 
-def frequent_shingles(docs: DataFrame, limit: int = ORDER_SAMPLE, least: int = 8) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, limit: int = ORDER_SAMPLE, least: int = 3) -> np.ndarray:
     """(shingle, documents) rows, sorted, of the shingles in at least ``least`` of about ``limit``
     documents. Shingles beyond the sample keep the order of their hashes."""
     rows = map_rows(bounded_sample(docs.select("doc_id", "text"), "doc_id", limit).select("text"),
@@ -119,6 +120,15 @@ def frequent_shingles(docs: DataFrame, limit: int = ORDER_SAMPLE, least: int = 8
     return found[np.argsort(found[:, 0])]
 
 
+def pack_point(counts: np.ndarray) -> bytes:
+    """Group counts in two bytes each, or in eight where one is too large for that."""
+    return counts.astype(np.uint16 if counts.max() < 1 << 16 else np.int64).tobytes()
+
+
+def unpack_points(packed: list[bytes]) -> np.ndarray:
+    return np.stack([np.frombuffer(p, np.uint16 if len(p) == 2 * GROUPS else np.int64).astype(np.int64) for p in packed])
+
+
 def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, set_key, prefix, point) of every row; ``set_key`` tells sets apart."""
 
@@ -140,7 +150,7 @@ def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCE
                 out["n_shingles"].append(n)
                 out["set_key"].append(set_key(s))
                 out["prefix"].append(first)
-                out["point"].append(np.bincount(s % GROUPS, minlength=GROUPS).astype(np.int32).tobytes())
+                out["point"].append(pack_point(np.bincount(s % GROUPS, minlength=GROUPS)))
             return out
         return work
 
@@ -178,23 +188,56 @@ def _members(found: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys[found[together]]), pa.array(keys[together])], names=["grp", "node"])
 
 
-def find_families(sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(node, label) of the set keys that may link with another one, by family."""
+def shared_shingles(sketches: DataFrame) -> DataFrame:
+    """(shingle, n, set_key, meet) rows of the prefix shingles that several classes share; ``meet``
+    is the number of rows at the shingle."""
     here = Window.partitionBy("shingle")
-    shared = (sketches.select(F.explode("prefix").alias("shingle"), "set_key")
-              .select("shingle", "set_key", F.min("set_key").over(here).alias("low"), F.max("set_key").over(here).alias("high"))
-              .where("low < high").select("shingle", "set_key").distinct())
-    points = sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min("point").alias("point"), F.min("n_shingles").alias("n"))
+    return (sketches.select(F.explode("prefix").alias("shingle"), F.col("n_shingles").alias("n"), "set_key")
+            .select("*", F.min("set_key").over(here).alias("low"), F.max("set_key").over(here).alias("high"), F.count("*").over(here).alias("meet"))
+            .where("low < high").drop("low", "high").distinct())
+
+
+def pair_small(shared: DataFrame, points: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(grp, node) rows of the pairs that may link, from shingles where few classes meet. Copies
+    meet at many shingles, always the same ones, so equal lists of classes are paired once."""
+    lists = (shared.where(F.col("meet") <= SMALL).groupBy("shingle")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "set_key"))).alias("met")).select("met").distinct())
+    pairs = (lists.select(F.posexplode("met").alias("i", "a"), "met")
+             .select("a", F.explode(F.expr("slice(met, i + 2, size(met))")).alias("b"))
+             .where(F.col("a.n") * 100 >= F.col("b.n") * percent)
+             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
+    side = lambda k: points.select(F.col("set_key").alias(k), F.col("n").alias(f"n_{k}"), F.col("point").alias(f"point_{k}"))
+
+    def bound():
+        def work(a, n_a, point_a, b, n_b, point_b):
+            overlap = np.minimum(unpack_points(point_a), unpack_points(point_b)).sum(axis=1)
+            ok = overlap >= least_overlap(np.array(n_a), np.array(n_b), percent)
+            return {"a": np.array(a)[ok], "b": np.array(b)[ok]}
+        return work
+
+    near = map_rows(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "n_a", "point_a", "b", "n_b", "point_b"), bound, "a long, b long")
+    return near.select(F.col("a").alias("grp"), F.explode(F.array("a", "b")).alias("node"))
+
+
+def pair_large(shared: DataFrame, points: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(grp, node) rows of the classes that may link, from shingles where many classes meet."""
 
     def run(batches):
         for rows in _grouped(batches, "shingle"):
             if rows.num_rows > 1:
-                points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, GROUPS)
-                yield _members(possible_links(points, rows["n"].to_numpy(), percent), rows["set_key"].to_numpy())
+                yield _members(possible_links(unpack_points(rows["point"].to_pylist()), rows["n"].to_numpy(), percent), rows["set_key"].to_numpy())
+
+    met = shared.where(F.col("meet") > SMALL).select("shingle", "set_key").join(points, "set_key")
+    return met.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(run, "grp long, node long")
+
 
-    met = shared.join(points, "set_key").repartition("shingle").sortWithinPartitions("shingle")
-    return spread_labels(materialize(met.mapInArrow(run, "grp long, node long").distinct(), "possible-links"))
+def find_families(sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(node, label) of the set keys that may link with another one, by family."""
+    shared = materialize(shared_shingles(sketches), "shared-shingles")
+    points = sketches.where("set_key is not null").groupBy("set_key").agg(
+        F.min("point").alias("point"), F.min("n_shingles").alias("n"))
+    groups = pair_small(shared, points, percent).unionByName(pair_large(shared, points, percent)).distinct()
+    return spread_labels(materialize(groups, "possible-links"))
 
 
 def link_families(docs: DataFrame, sketches: DataFrame, families: DataFrame, percent: int = PERCENT) -> DataFrame:
