@@ -7,10 +7,13 @@ A bucket's name is a 64-bit hash, so documents are refined apart from each other
 names travel.
 
 Few positions need their bucket compared with other documents. Each 50-byte string contains
-24-byte strings, and the one with the smallest name stands for it. In a first exchange
-documents learn which of these stand in other documents, too. Only strings that hold such a
-one take part in the second exchange, which finds the smallest document of each bucket.
-Texts are dealt out in units of a few megabytes; one exchange of them serves all steps.
+24-byte strings, and the one with the smallest name stands for it; neighbouring strings with
+the same one are a run. In a first exchange documents learn which of these names stand in
+other documents, too, and which runs stand as a whole in a smaller one. The second exchange
+finds the smallest document of each single string, for runs that are still open: their name
+is shared, and no smaller document has all of them. Of a passage with many copies, only the
+first copy and the edges of the others get that far. Texts are dealt out in units of a few
+megabytes; one exchange of them serves all steps.
 """
 
 from __future__ import annotations
@@ -106,16 +109,57 @@ TOLD_COLUMNS = [("unit", pa.int32()), ("part", pa.int64()), ("flags", pa.binary(
 RESULT_COLUMNS = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
 
 
-def _candidates(unit: Unit, replies: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the LENGTH-byte strings that may repeat, and their places in ``unit.at``."""
-    gram, whole = unit.names()
-    starts, names, index, shared = _distinct_grams(unit, gram)
-    part = names >> np.uint64(64 - bits)
-    for number, flags in zip(replies["part"].to_pylist(), replies["flags"].to_pylist()):
-        a, b = np.searchsorted(part, [number, number + 1])
-        shared[a:b] |= np.unpackbits(np.frombuffer(flags, np.uint8), count=b - a).astype(bool)
-    places = np.flatnonzero(np.repeat(shared[index], np.diff(np.r_[starts, len(unit.at)])))
-    return whole[unit.at[places]], places
+def _by_part(unit: Unit, names: np.ndarray, docs: np.ndarray, bits: int, base: int) -> list[tuple]:
+    """Rows that carry ``names`` and their documents to the parts that compare them."""
+    part = (names >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+    out = []
+    for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            mine = order[a:b]
+            starts = _runs(docs[mine], docs[mine])
+            out.append((base + p, unit.number, unit.ids[docs[mine[starts]]].tobytes(),
+                        np.diff(np.r_[starts, b - a]).astype(np.int32).tobytes(), names[mine].tobytes()))
+    return out
+
+
+def _answers(told: dict[int, bytes], names: np.ndarray, bits: int, base: int) -> np.ndarray:
+    """What the parts said of each of ``names``, in the order of ``names``."""
+    part = (names >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+    out = np.zeros(len(names), bool)
+    for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            out[order[a:b]] = np.unpackbits(np.frombuffer(told[base + p], np.uint8), count=b - a)
+    return out
+
+
+def _compare(rows: pa.Table) -> pa.Table:
+    """Answer each unit that sent names to this part: for short names whether another unit has them,
+    for whole ones whether a smaller document does. A unit's notes to itself go back as they are."""
+    part, units = rows["part"][0].as_py(), rows["unit"].to_pylist()
+    if part < 0:
+        return _table(TOLD_COLUMNS, [(units[0], part, rows["names"][0].as_py())])
+    if rows["docs"][0].as_py() is None:
+        lists = [np.frombuffer(x, np.uint32) for x in rows["names"].to_pylist()]
+        names, docs = np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    else:
+        lists = [np.frombuffer(x, np.uint64) for x in rows["names"].to_pylist()]
+        names, docs = np.concatenate(lists), np.concatenate([
+            np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)) for d, c in zip(rows["docs"].to_pylist(), rows["counts"].to_pylist())])
+    order = np.argsort(names, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(names[order]) != 0])
+    size = np.diff(np.r_[starts, len(order)])
+    first = np.repeat(np.minimum.reduceat(docs[order], starts), size)
+    yes = np.empty(len(order), bool)
+    if names.dtype == np.uint32:
+        yes[order] = first != np.repeat(np.maximum.reduceat(docs[order], starts), size)
+    else:
+        yes[order] = docs[order] > first
+    ends = np.cumsum([len(x) for x in lists])
+    return _table(TOLD_COLUMNS, [(u, part, np.packbits(yes[e - len(x):e]).tobytes()) for u, e, x in zip(units, ends, lists)])
 
 
 def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -133,70 +177,53 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
     here = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(units)).cast("int").alias("unit"))
             .repartition(units, "unit"))
 
-    def send_grams(rows: pa.Table) -> pa.Table:
+    runs_base = 1 << bits
+
+    def run_names(unit: Unit, whole: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        # a run is shorter than a string, so its first and last string hold all of its bytes
+        last = np.r_[starts[1:], len(unit.at)] - 1
+        return refine(whole[unit.at[starts]] + (last - starts).astype(np.uint64), whole[unit.at[last]], 0)
+
+    def send_runs(rows: pa.Table) -> pa.Table:
         unit = Unit(rows)
         if not len(unit.at):
             return _table(SENT_COLUMNS, [])
-        _, names, _, _ = _distinct_grams(unit, unit.names()[0])
-        cuts = np.searchsorted(names >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-        short = (names >> np.uint64(32 - bits)).astype(np.uint32)  # 32 bits after the part's own suffice here
-        return _table(SENT_COLUMNS, [(p, unit.number, None, None, short[a:b].tobytes())
-                                     for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
-
-    def compare_grams(rows: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint32) for x in rows["names"].to_pylist()]
-        names, count = np.unique(np.concatenate([np.unique(x) for x in lists]), return_counts=True)
-        twice = names[count > 1]
-        part = rows["part"][0].as_py()
-        return _table(TOLD_COLUMNS, [(u, part, np.packbits(np.isin(x, twice)).tobytes())
-                                     for u, x in zip(rows["unit"].to_pylist(), lists)])
+        gram, whole = unit.names()
+        starts, names, _, _ = _distinct_grams(unit, gram)
+        cuts = np.searchsorted(names >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
+        short = (names >> np.uint64(32 - bits)).astype(np.uint32)  # 32 bits after the part's own suffice to rule names out
+        return _table(SENT_COLUMNS, [(p, unit.number, None, None, short[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                      + _by_part(unit, run_names(unit, whole, starts), unit.doc[starts], bits, runs_base))
 
     def send_strings(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not rows.num_rows or not len((unit := Unit(rows)).at):
             return _table(SENT_COLUMNS, [])
-        names, places = _candidates(unit, replies, bits)
-        out = [(-1 - unit.number, unit.number, None, None, np.packbits(np.isin(np.arange(len(unit.at)), places)).tobytes())]
-        part = (names >> np.uint64(64 - bits)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
-        for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a < b:
-                mine = order[a:b]
-                held, count = np.unique(unit.doc[places[mine]], return_counts=True)
-                out.append((p, unit.number, unit.ids[held].tobytes(), count.astype(np.int32).tobytes(), names[mine].tobytes()))
-        return _table(SENT_COLUMNS, out)
-
-    def compare_strings(rows: pa.Table) -> pa.Table:
-        part = rows["part"][0].as_py()
-        if part < 0:  # a unit's own list of places goes back to it
-            return _table(TOLD_COLUMNS, [(rows["unit"][0].as_py(), part, rows["names"][0].as_py())])
-        lists = [np.frombuffer(x, np.uint64) for x in rows["names"].to_pylist()]
-        docs = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32))
-                               for d, c in zip(rows["docs"].to_pylist(), rows["counts"].to_pylist())])
-        names = np.concatenate(lists)
-        order = np.argsort(names, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(names[order]) != 0])
-        first = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.r_[starts, len(order)]))
-        later = np.empty(len(order), bool)
-        later[order] = docs[order] > first
-        ends = np.cumsum([len(x) for x in lists])
-        return _table(TOLD_COLUMNS, [(u, part, np.packbits(later[e - len(x):e]).tobytes())
-                                     for u, e, x in zip(rows["unit"].to_pylist(), ends, lists)])
+        told = dict(zip(replies["part"].to_pylist(), replies["flags"].to_pylist()))
+        gram, whole = unit.names()
+        starts, names, index, shared = _distinct_grams(unit, gram)
+        shared |= _answers(told, names, bits, 0)
+        covered = _answers(told, run_names(unit, whole, starts), bits, runs_base)
+        size = np.diff(np.r_[starts, len(unit.at)])
+        places = np.flatnonzero(np.repeat(shared[index] & ~covered, size))
+        open_places = np.zeros(len(unit.at), bool)
+        open_places[places] = True
+        notes = np.packbits(np.repeat(covered, size)).tobytes() + np.packbits(open_places).tobytes()
+        return _table(SENT_COLUMNS, [(-1 - unit.number, unit.number, None, None, notes)]
+                      + _by_part(unit, whole[unit.at[places]], unit.doc[places], bits, runs_base))
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
         unit = Unit(rows)
         told = dict(zip(replies["part"].to_pylist(), replies["flags"].to_pylist()))
         change = np.zeros(int(unit.size.sum()) + 1, np.int32)
-        if -1 - unit.number in told and len(unit.at):
-            places = np.flatnonzero(np.unpackbits(np.frombuffer(told[-1 - unit.number], np.uint8), count=len(unit.at)))
-            names = unit.names()[1][unit.at[places]]
-            part = (names >> np.uint64(64 - bits)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            later = np.concatenate([np.zeros(0, np.uint8)] + [np.unpackbits(np.frombuffer(told[p], np.uint8), count=n) for p, n in zip(
-                *(x.tolist() for x in np.unique(part, return_counts=True)))])
-            begin = unit.at[places[order[later.astype(bool)]]]
-            change[:-1] += np.bincount(begin, minlength=len(change) - 1).astype(np.int32)
-            change += np.bincount(begin + LENGTH, minlength=len(change)).astype(np.int32) * -1
+        if len(unit.at):
+            covered, open_places = (np.unpackbits(x, count=len(unit.at)).astype(bool)
+                                    for x in np.frombuffer(told[-1 - unit.number], np.uint8).reshape(2, -1))
+            places = np.flatnonzero(open_places)
+            if len(places):
+                covered[places] = _answers(told, unit.names()[1][unit.at[places]], bits, runs_base)
+            begin = unit.at[covered]
+            change[begin] += 1
+            change[begin + LENGTH] -= 1
         gone = np.cumsum(change[:-1]) > 0
         out = []
         for i, (text, end) in enumerate(zip(unit.texts, unit.ends)):
@@ -207,9 +234,9 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
                        + ((kept,) if with_text else ()))
         return _table(RESULT_COLUMNS + [("kept", pa.binary())] * with_text, out)
 
-    grams = here.groupBy("unit").applyInArrow(send_grams, SENT).groupBy("part").applyInArrow(compare_grams, TOLD)
-    strings = (here.groupBy("unit").cogroup(grams.groupBy("unit")).applyInArrow(send_strings, SENT)
-               .groupBy("part").applyInArrow(compare_strings, TOLD))
+    runs = here.groupBy("unit").applyInArrow(send_runs, SENT).groupBy("part").applyInArrow(_compare, TOLD)
+    strings = (here.groupBy("unit").cogroup(runs.groupBy("unit")).applyInArrow(send_strings, SENT)
+               .groupBy("part").applyInArrow(_compare, TOLD))
     return here.groupBy("unit").cogroup(strings.groupBy("unit")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text)
 
