@@ -27,7 +27,7 @@ from .common import bounded_sample, join_hot, map_rows, materialize, spread_labe
 
 WORDS = 5  # per shingle
 PERCENT = 75  # least Jaccard similarity of a link
-GROUPS = 256  # coordinates of a point
+GROUPS = 256  # coordinates of a point, at least; large sets get more
 SMALL = 64  # classes at one shingle that are paired at once; the R-tree handles more
 LEAF = 32  # points per leaf of the R-tree
 CHUNK = 100  # members of a family per chunk
@@ -120,13 +120,22 @@ def frequent_shingles(docs: DataFrame, limit: int = ORDER_SAMPLE, least: int = 3
     return found[np.argsort(found[:, 0])]
 
 
-def pack_point(counts: np.ndarray) -> bytes:
-    """Group counts in two bytes each, or in eight where one is too large for that."""
-    return counts.astype(np.uint16 if counts.max() < 1 << 16 else np.int64).tobytes()
+def pack_point(shingles: np.ndarray) -> bytes:
+    """Group counts of a set, in two bytes each or in eight where one is too large for that; the
+    first byte says which. Sets of random shingles can be told apart while they have at most
+    some eight shingles a group, so the number of groups doubles with the size."""
+    groups = max(GROUPS, 1 << (len(shingles) // 8).bit_length())
+    counts = np.bincount(shingles % groups, minlength=groups)
+    small = counts.max() < 1 << 16
+    return (b"\2" if small else b"\x08") + counts.astype(np.uint16 if small else np.int64).tobytes()
 
 
 def unpack_points(packed: list[bytes]) -> np.ndarray:
-    return np.stack([np.frombuffer(p, np.uint16 if len(p) == 2 * GROUPS else np.int64).astype(np.int64) for p in packed])
+    """Points with as many groups as the shortest has: groups of the others are added up, which
+    keeps the bound true, as numbers of groups divide each other."""
+    points = [np.frombuffer(p, np.uint16 if p[0] == 2 else np.int64, offset=1).astype(np.int64) for p in packed]
+    groups = min(map(len, points))
+    return np.stack([p if len(p) == groups else p.reshape(-1, groups).sum(axis=0) for p in points])
 
 
 def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
@@ -150,7 +159,7 @@ def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCE
                 out["n_shingles"].append(n)
                 out["set_key"].append(set_key(s))
                 out["prefix"].append(first)
-                out["point"].append(pack_point(np.bincount(s % GROUPS, minlength=GROUPS)))
+                out["point"].append(pack_point(s))
             return out
         return work
 
@@ -210,7 +219,7 @@ def pair_small(shared: DataFrame, points: DataFrame, percent: int = PERCENT) ->
 
     def bound():
         def work(a, n_a, point_a, b, n_b, point_b):
-            overlap = np.minimum(unpack_points(point_a), unpack_points(point_b)).sum(axis=1)
+            overlap = np.array([unpack_points(pair).min(axis=0).sum() for pair in zip(point_a, point_b)])
             ok = overlap >= least_overlap(np.array(n_a), np.array(n_b), percent)
             return {"a": np.array(a)[ok], "b": np.array(b)[ok]}
         return work
