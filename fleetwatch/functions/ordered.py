@@ -16,29 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Up to this many ordered rows a plain window per key is cheaper than bucketing.
-SMALL_ORDERED_ROWS = 2_000_000
-
-
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
                    buckets: int | None = None, suffix: str = "_cum") -> DataFrame:
     """Add ``<col><suffix>``: the sum of ``col`` over rows of the same keys with order <= this row's.
 
     Rows sharing an order value get the same total. Bucket bounds come from an
     approximate quantile sketch; they only balance the work and never change a result.
-    By default the input is counted first and small inputs use one window per key.
+    Their number is that of the session's shuffle partitions unless given.
     """
     keys = list(keys)
     if not keys:
         out = running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order, sums, buckets, suffix)
         return out.drop("_all")
     if buckets is None:
-        # The input is a compact table (value counts, distinct scores); one cheap count
-        # decides whether a whole key fits comfortably in one task.
-        buckets = 1 if df.count() <= SMALL_ORDERED_ROWS else 64
-    if buckets <= 1:
-        w = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[F.sum(c).over(w).alias(c + suffix) for c in sums])
+        buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
     tagged = _join_null_safe(df, bounds, keys).withColumn(
@@ -110,7 +101,7 @@ def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tupl
     n = base.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     ranked = running_totals(base, keys, "_v", ["_c"])
     width = F.greatest(F.lit(1), F.ceil(F.col("_n") / 256)).cast("long")
-    spans = ranked.join(n, keys).select(
+    spans = _join_null_safe(ranked, n, keys).select(
         *keys, "_v", (F.col("_c_cum") - F.col("_c")).alias("_lo"), (F.col("_c_cum") - 1).alias("_hi"),
         width.alias("_rw"))
     fr = F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(a).alias("num"), F.lit(b).alias("den"))

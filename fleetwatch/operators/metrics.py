@@ -58,7 +58,7 @@ def evaluate_counts(sc: DataFrame, group: Sequence[str], threshold: float = 0.5)
     return agg.select(
         *group, rows.cast("long").alias("rows"), P.cast("long").alias("positives"),
         (P / rows).alias("positive_rate"),
-        F.when(both, F.col("auc_num") / (P * N)).alias("roc_auc"),
+        F.when(both, F.col("auc_num") / (P.cast("double") * N)).alias("roc_auc"),
         F.when(both, F.col("ap_num") / P).alias("pr_auc"),
         tn.cast("long").alias("tn"), fp.cast("long").alias("fp"), fn.cast("long").alias("fn"), tp.cast("long").alias("tp"),
         ratio(tp + tn, rows).alias("accuracy"), ratio(tp, tp + fp).alias("precision"),

@@ -32,7 +32,8 @@ def shift_numeric(df: DataFrame, column: str, operation: str, amount: float, lo:
         moved = x * F.lit(float(amount))
     else:
         raise ValueError(f"operation must be 'add' or 'multiply', got {operation!r}")
-    applied = F.bround(F.least(F.greatest(moved, F.lit(float(lo))), F.lit(float(hi))), 0)
+    # greatest and least skip nulls, so a null must be kept apart from the bounds
+    applied = F.when(x.isNotNull(), F.bround(F.least(F.greatest(moved, F.lit(float(lo))), F.lit(float(hi))), 0))
     if fraction >= 1:
         rows = df.withColumn("_chosen", F.lit(True))
     else:
@@ -48,7 +49,10 @@ def weighted_resample(df: DataFrame, weight: Column, n: int | None = None, seed:
     Rows own the interval [running weight before them, running weight with them); draw d
     lands at u(seed, d) * total. The lookup is an equi-join on a bucket of that axis.
     """
-    rows = df.select(key, *keep, weight.cast("double").alias("_w")).where(F.col("_w") > 0)
+    weighed = df.select(key, *keep, weight.cast("double").alias("_w"))
+    if not weighed.where(F.col("_w") < 0).isEmpty():
+        raise ValueError("weights must not be negative")
+    rows = weighed.where(F.col("_w") > 0)
     spark = df.sparkSession
     cum = running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], key, ["_w"])
     stats = rows.agg(F.sum("_w").alias("total"), F.count(F.lit(1)).alias("k")).first()
@@ -97,10 +101,13 @@ def rebalance_classes(df: DataFrame, seed: int = 0, label: str = "label", key: s
     """Resample to n div 2 positives and the rest negatives, with replacement.
 
     Each class's rows are numbered by key with a distributed running count; draw d picks
-    the row numbered floor(u(seed, d) * class size) of its class, an equi-join.
+    the row numbered floor(u(seed, d) * class size) of its class, an equi-join. Without a label
+    column the input comes back unchanged.
     """
     spark = df.sparkSession
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()} if label in df.columns else {}
+    if label not in df.columns:
+        return df
+    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     numbered = running_totals(df.select(key, label).withColumn("_one", F.lit(1)), [label], key, ["_one"])
     numbered = numbered.select(key, label, (F.col("_one_cum") - 1).alias("_idx"))
     if len([c for c in counts if c is not None]) < 2:

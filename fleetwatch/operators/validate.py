@@ -39,7 +39,7 @@ def _first_sorted(df: DataFrame, keys: list[str], value: str, n: int = MAX_LISTE
 def check_types(raw: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
     """Raw numeric text that is not a finite decimal number, per group and feature."""
     keys = list(keys)
-    aggs = [F.count_if(F.col(f).isNotNull() & ~F.trim(F.col(f)).rlike(DECIMAL_PATTERN)).alias(f)
+    aggs = [F.count_if(F.col(f).isNotNull() & ~F.regexp_replace(F.col(f), r"^\s+|\s+$", "").rlike(DECIMAL_PATTERN)).alias(f)
             for f in contract.numeric]
     wide = raw.groupBy(*keys).agg(*aggs)
     return wide.unpivot(keys, contract.numeric, "feature", "n_uncoercible").where(F.col("n_uncoercible") > 0).select(

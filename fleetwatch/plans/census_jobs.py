@@ -267,7 +267,7 @@ WITH c AS ({CLEAN_CENSUS_SQL})
 SELECT line_id, capital_gain - capital_loss AS net_capital,
   CAST(CASE WHEN COALESCE(capital_gain, 0) > 0 OR COALESCE(capital_loss, 0) > 0 THEN 1 ELSE 0 END AS INTEGER)
     AS has_capital_flow,
-  ln(1 + greatest(capital_gain, 0.0)) AS log_capital_gain,
+  CASE WHEN capital_gain IS NOT NULL THEN ln(1 + greatest(capital_gain, 0.0)) END AS log_capital_gain,
   CASE WHEN hours_per_week IS NULL OR isnan(hours_per_week) THEN 'nan' WHEN hours_per_week <= 34 THEN 'part_time'
        WHEN hours_per_week <= 44 THEN 'full_time' ELSE 'overtime' END AS hours_band
 FROM c
@@ -293,7 +293,7 @@ CHECK_TYPES_SQL = (
     "AS source FROM raw WHERE n_fields = 15),\nv AS ("
     + " UNION ALL ".join(
         f"SELECT source, '{n}' AS feature, COUNT(*) FILTER (WHERE {n} IS NOT NULL AND NOT regexp_full_match("
-        f"trim({n}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')) AS k FROM r GROUP BY source" for n in CENSUS.numeric)
+        f"regexp_replace({n}, '^\\s+|\\s+$', '', 'g'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')) AS k FROM r GROUP BY source" for n in CENSUS.numeric)
     + ')\nSELECT source, feature, \'types.numeric\' AS "check", \'error\' AS severity, '
     "CAST(k AS BIGINT) AS n_uncoercible FROM v WHERE k > 0")
 
