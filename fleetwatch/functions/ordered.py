@@ -45,6 +45,20 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     )
 
 
+def earlier_maximum(df: DataFrame, slot: Column, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the rows before each one, or null for the first.
+
+    ``slot`` splits the rows into consecutive stretches of ``order`` (a minute of a log, a block of
+    a file). Only slots, not rows, are put in one sequence; rows are ordered within their slot.
+    """
+    tagged = df.withColumn("_slot", slot)
+    slots = tagged.groupBy("_slot").agg(F.max(value).alias("_top")).select("_slot", F.max("_top").over(
+        Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    within = Window.partitionBy("_slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return _join_null_safe(tagged, slots, ["_slot"]).withColumn(
+        name, F.greatest(F.max(value).over(within), F.col("_earlier"))).drop("_slot", "_earlier")
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join on ``keys`` where null matches null; keeps the left key columns."""
     lft, rgt = left.alias("_l"), right.alias("_r")

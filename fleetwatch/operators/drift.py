@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..contract import CENSUS, Contract
+from ..contract import CENSUS, ColumnRules
 from ..functions.columns import nan_to_null, pos_inf, psi_term, round6, severity
 from ..functions.ordered import interval_lookup, running_totals
 from ..functions.pvalues import chi2_pvalue, ks_pvalue
@@ -409,7 +409,7 @@ def schema_failures(cur: DataFrame, keys: Sequence[str], features: Sequence[str]
     return out
 
 
-def feature_rows(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract: Contract = CENSUS,
+def feature_rows(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS,
                  base_keys: Sequence[str] = ()) -> DataFrame:
     """Numeric and categorical verdict rows with a common schema."""
     keys = list(keys)
@@ -419,7 +419,7 @@ def feature_rows(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract:
         cat.select(*keys, "feature", "kind", "psi", "statistic", "p_value", "drifted", "severity"))
 
 
-def drift_report(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract: Contract = CENSUS,
+def drift_report(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS,
                  features: DataFrame | None = None, failures: DataFrame | None = None,
                  min_drifted_features: int = 1) -> DataFrame:
     """One input-drift verdict per window."""
@@ -453,7 +453,7 @@ def drift_report(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract:
         ((n_schema > 0) | (n_drifted >= min_drifted_features)).alias("drift_detected"))
 
 
-def psi_matrix(features: DataFrame, failures: DataFrame, keys: Sequence[str], contract: Contract = CENSUS) -> DataFrame:
+def psi_matrix(features: DataFrame, failures: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS) -> DataFrame:
     """One row per window with a psi_<feature> column per feature; null when untested."""
     keys = list(keys)
     untested = failures.where("all_null").select(*keys, "feature", F.lit(True).alias("_untested"))

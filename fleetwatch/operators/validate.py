@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..contract import CENSUS, Contract
+from ..contract import CENSUS, ColumnRules, NEGATIVE_LABEL, POSITIVE_LABEL, RAW_COLUMNS, TARGET
 from ..functions.columns import DECIMAL_PATTERN, round6
 from .metrics import evaluate_counts
 
@@ -36,7 +36,7 @@ def _first_sorted(df: DataFrame, keys: list[str], value: str, n: int = MAX_LISTE
     return cnt.join(top, keys).select(*keys, "n_distinct", F.transform("_l", lambda s: s[value]).alias("first"))
 
 
-def check_types(raw: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
+def check_types(raw: DataFrame, keys: Sequence[str] = ("source",), contract: ColumnRules = CENSUS) -> DataFrame:
     """Raw numeric text that is not a finite decimal number, per group and feature."""
     keys = list(keys)
     aggs = [F.count_if(F.col(f).isNotNull() & ~F.regexp_replace(F.col(f), r"^\s+|\s+$", "").rlike(DECIMAL_PATTERN)).alias(f)
@@ -47,7 +47,7 @@ def check_types(raw: DataFrame, keys: Sequence[str] = ("source",), contract: Con
         F.col("n_uncoercible").cast("long"))
 
 
-def check_nulls(clean: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
+def check_nulls(clean: DataFrame, keys: Sequence[str] = ("source",), contract: ColumnRules = CENSUS) -> DataFrame:
     keys = list(keys)
     dtypes = dict(clean.dtypes)
 
@@ -61,38 +61,32 @@ def check_nulls(clean: DataFrame, keys: Sequence[str] = ("source",), contract: C
         F.col("n_null").cast("long"))
 
 
-def check_ranges(clean: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
+def check_ranges(clean: DataFrame, keys: Sequence[str] = ("source",), contract: ColumnRules = CENSUS) -> DataFrame:
     keys = list(keys)
-    aggs = []
+    aggs, entries = [], []
     for name in contract.numeric:
-        f = contract[name]
+        lo, hi = contract.bounds[name]
         c = F.when(~F.isnan(name), F.col(name))
-        aggs += [F.count_if(c < f.minimum).alias(f"{name}__lo_n"), F.min(F.when(c < f.minimum, c)).alias(f"{name}__lo_v"),
-                 F.count_if(c > f.maximum).alias(f"{name}__hi_n"), F.max(F.when(c > f.maximum, c)).alias(f"{name}__hi_v")]
+        for side, bound, broken, worst in (("below_minimum", lo, c < lo, F.min), ("above_maximum", hi, c > hi, F.max)):
+            n, value = f"{name}__{side}_n", f"{name}__{side}_v"
+            aggs += [F.count_if(broken).alias(n), worst(F.when(broken, c)).alias(value)]
+            entries.append(F.struct(F.lit(name).alias("feature"), F.lit(f"range.{side}").alias("check"),
+                                    F.lit(float(bound)).alias("bound"), F.col(value).alias("observed"), F.col(n).alias("n")))
     wide = clean.groupBy(*keys).agg(*aggs)
-    entries = []
-    for name in contract.numeric:
-        f = contract[name]
-        entries.append(F.struct(F.lit(name).alias("feature"), F.lit("range.below_minimum").alias("check"),
-                                F.lit(float(f.minimum)).alias("bound"), F.col(f"{name}__lo_v").alias("observed"),
-                                F.col(f"{name}__lo_n").alias("n")))
-        entries.append(F.struct(F.lit(name).alias("feature"), F.lit("range.above_maximum").alias("check"),
-                                F.lit(float(f.maximum)).alias("bound"), F.col(f"{name}__hi_v").alias("observed"),
-                                F.col(f"{name}__hi_n").alias("n")))
     return wide.select(*keys, F.explode(F.array(*entries)).alias("x")).where(F.col("x.n") > 0).select(
         *keys, "x.feature", "x.check", "x.bound", "x.observed", F.col("x.n").cast("long").alias("n_violations"))
 
 
-def unknown_levels(clean: DataFrame, keys: Sequence[str], contract: Contract = CENSUS) -> DataFrame:
+def unknown_levels(clean: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS) -> DataFrame:
     """(keys..., feature, value) for each non-null categorical value outside the contract."""
     keys = list(keys)
     long = clean.select(*keys, *contract.categorical).unpivot(keys, contract.categorical, "feature", "value")
     allowed = F.create_map(*[x for f in contract.categorical
-                             for x in (F.lit(f), F.array(*[F.lit(v) for v in contract[f].allowed_levels]))])
+                             for x in (F.lit(f), F.array(*[F.lit(v) for v in contract.levels[f]]))])
     return long.where(F.col("value").isNotNull() & ~F.array_contains(allowed[F.col("feature")], F.col("value")))
 
 
-def check_levels(clean: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
+def check_levels(clean: DataFrame, keys: Sequence[str] = ("source",), contract: ColumnRules = CENSUS) -> DataFrame:
     keys = list(keys)
     unk = unknown_levels(clean, keys, contract)
     listed = _first_sorted(unk, keys + ["feature"], "value")
@@ -100,10 +94,10 @@ def check_levels(clean: DataFrame, keys: Sequence[str] = ("source",), contract:
                          F.col("n_distinct").cast("long").alias("n_unknown"), F.col("first").alias("unknown"))
 
 
-def check_duplicates(clean: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
+def check_duplicates(clean: DataFrame, keys: Sequence[str] = ("source",), contract: ColumnRules = CENSUS) -> DataFrame:
     """Rows minus distinct records (12 features and the target; nulls equal), per group."""
     keys = list(keys)
-    cols = contract.names + [contract.target]
+    cols = contract.names + [TARGET]
     per = clean.groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("k"))
     agg = per.groupBy(*keys).agg(F.sum("k").alias("rows"), F.count(F.lit(1)).alias("distinct"))
     rate = (F.col("rows") - F.col("distinct")) / F.col("rows")
@@ -111,16 +105,16 @@ def check_duplicates(clean: DataFrame, keys: Sequence[str] = ("source",), contra
         "n_duplicates"), round6(rate).alias("rate"), (rate > DUPLICATE_WARN).alias("warn"))
 
 
-def check_target(raw: DataFrame, keys: Sequence[str] = ("source",), contract: Contract = CENSUS) -> DataFrame:
+def check_target(raw: DataFrame, keys: Sequence[str] = ("source",), contract: ColumnRules = CENSUS) -> DataFrame:
     """Nulls, unknown classes, single class and prevalence of the target, per group."""
     keys = list(keys)
-    t = F.regexp_replace(F.regexp_replace(F.col(contract.target), r"^\s+|\s+$", ""), r"\.+$", "")
+    t = F.regexp_replace(F.regexp_replace(F.col(TARGET), r"^\s+|\s+$", ""), r"\.+$", "")
     x = raw.select(*keys, t.alias("t"))
     agg = x.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("t").isNull()).alias("n_null"),
-        F.count_if(F.col("t") == contract.positive_label).alias("pos"),
-        F.count_if(F.col("t") == contract.negative_label).alias("neg"))
-    unk = _first_sorted(x.where(~F.col("t").isin(contract.positive_label, contract.negative_label)), keys, "t")
+        F.count_if(F.col("t") == POSITIVE_LABEL).alias("pos"),
+        F.count_if(F.col("t") == NEGATIVE_LABEL).alias("neg"))
+    unk = _first_sorted(x.where(~F.col("t").isin(POSITIVE_LABEL, NEGATIVE_LABEL)), keys, "t")
     j = agg.join(unk, keys, "left")
     single = ~((F.col("pos") > 0) & (F.col("neg") > 0))
     rate = F.when(~single, round6(F.col("pos") / F.col("rows")))
@@ -131,7 +125,7 @@ def check_target(raw: DataFrame, keys: Sequence[str] = ("source",), contract: Co
                     F.coalesce((rate < lo) | (rate > hi), F.lit(False)).alias("prevalence_warn"))
 
 
-def leakage_auc(clean: DataFrame, contract: Contract = CENSUS, label: str = "label") -> DataFrame:
+def leakage_auc(clean: DataFrame, contract: ColumnRules = CENSUS, label: str = "label") -> DataFrame:
     """Single-feature ROC-AUC against the label; near-perfect predictors flag leakage.
 
     Numerics score themselves; categoricals score by their level's positive rate. A
@@ -155,15 +149,15 @@ def leakage_auc(clean: DataFrame, contract: Contract = CENSUS, label: str = "lab
                     (strength >= LEAKAGE_STRENGTH).alias("leak"))
 
 
-def check_structure(raw: DataFrame, lines: DataFrame, contract: Contract = CENSUS) -> DataFrame:
+def check_structure(raw: DataFrame, lines: DataFrame, contract: ColumnRules = CENSUS) -> DataFrame:
     """Per landing file: empty, contract columns no record fills, short and long records."""
-    n_raw = len(contract.raw_columns)
+    n_raw = len(RAW_COLUMNS)
     per = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"), F.max("n_fields").alias("widest"),
         F.count_if(F.col("n_fields") < n_raw).alias("n_short"), F.count_if(F.col("n_fields") > n_raw).alias("n_long"))
     files = lines.select("file_name").distinct().join(per, "file_name", "left")
-    wanted = contract.names + [contract.target]
-    pos = [contract.raw_columns.index(c) for c in wanted]
+    wanted = contract.names + [TARGET]
+    pos = [RAW_COLUMNS.index(c) for c in wanted]
     widest = F.coalesce(F.col("widest"), F.lit(0))
     missing = F.filter(F.array(*[F.when(widest <= p, F.lit(c)) for c, p in zip(wanted, pos)]), lambda x: x.isNotNull())
     empty = F.coalesce(F.col("records"), F.lit(0)) == 0
@@ -176,7 +170,7 @@ def check_structure(raw: DataFrame, lines: DataFrame, contract: Contract = CENSU
 FINDING_SCHEMA = "check string, severity string, feature string, count bigint, value double, levels array<string>"
 
 
-def validate_training_data(clean: DataFrame, contract: Contract = CENSUS) -> DataFrame:
+def validate_training_data(clean: DataFrame, contract: ColumnRules = CENSUS) -> DataFrame:
     """Every finding on a clean training table, with severity and an overall ok flag.
 
     Leakage is only scored when no error was found, which needs the error count first;

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contract import CENSUS
+from ..contract import CENSUS, MISSING_CATEGORY, RAW_COLUMNS
 from ..operators import features, perturb, split, validate
 from ..session import read_table
 from ..sources import census
@@ -72,7 +72,7 @@ def _raw_with_source(spark, root):
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw_with_source(spark, root).where(F.col("n_fields") == len(CENSUS.raw_columns))
+    raw = _raw_with_source(spark, root).where(F.col("n_fields") == len(RAW_COLUMNS))
     return validate.check_types(raw)
 
 
@@ -193,7 +193,7 @@ def _trim_sql(x: str) -> str:
 
 _RAW_FIELDS = ",\n  ".join(
     f"CASE WHEN len(parts) >= {i + 1} THEN regexp_replace(parts[{i + 1}], '^\\s+', '') END AS {c}"
-    for i, c in enumerate(CENSUS.raw_columns))
+    for i, c in enumerate(RAW_COLUMNS))
 
 RAW_LINES_SQL = f"""
 WITH l AS (
@@ -207,20 +207,20 @@ FROM l
 
 
 def _clean_col(f) -> str:
-    t = _trim_sql(f.name)
-    if f.is_numeric:
+    t = _trim_sql(f)
+    if f in CENSUS.bounds:
         return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-                f"THEN TRY_CAST({t} AS DOUBLE) END AS {f.name}")
-    if f.nullable:
-        return f"CASE WHEN {t} = '?' THEN '__missing__' ELSE {t} END AS {f.name}"
-    return f"{t} AS {f.name}"
+                f"THEN TRY_CAST({t} AS DOUBLE) END AS {f}")
+    if MISSING_CATEGORY in CENSUS.levels[f]:
+        return f"CASE WHEN {t} = '?' THEN '__missing__' ELSE {t} END AS {f}"
+    return f"{t} AS {f}"
 
 
 CLEAN_CENSUS_SQL = f"""
 WITH raw AS ({RAW_LINES_SQL}),
 c AS (
   SELECT line_id, regexp_extract(file_name, '(?:^|/)(development|holdout)/', 1) AS source, n_fields,
-    {", ".join(_clean_col(f) for f in CENSUS.features)},
+    {", ".join(_clean_col(f) for f in CENSUS.names)},
     regexp_replace({_trim_sql('income')}, '\\.+$', '') AS income
   FROM raw)
 SELECT line_id, source, {", ".join(CENSUS.names)}, income,
@@ -274,7 +274,7 @@ FROM c
 """
 
 def _range_sql(n: str) -> str:
-    lo, hi = CENSUS[n].minimum, CENSUS[n].maximum
+    lo, hi = CENSUS.bounds[n][0], CENSUS.bounds[n][1]
     return (f"SELECT source, '{n}' AS feature, 'range.below_minimum' AS check_id, CAST({lo} AS DOUBLE) AS bound, "
             f"MIN({n}) FILTER (WHERE {n} < {lo}) AS observed, COUNT(*) FILTER (WHERE {n} < {lo}) AS k "
             f"FROM c GROUP BY source UNION ALL "
@@ -299,13 +299,13 @@ CHECK_TYPES_SQL = (
 
 
 def _unknown_sql(f) -> str:
-    levels = ", ".join("'" + v.replace("'", "''") + "'" for v in f.allowed_levels)
-    return f"SELECT source, '{f.name}' AS feature, {f.name} AS value FROM c WHERE {f.name} IS NOT NULL " \
-           f"AND {f.name} NOT IN ({levels})"
+    levels = ", ".join("'" + v.replace("'", "''") + "'" for v in CENSUS.levels[f])
+    return f"SELECT source, '{f}' AS feature, {f} AS value FROM c WHERE {f} IS NOT NULL " \
+           f"AND {f} NOT IN ({levels})"
 
 
 CHECK_LEVELS_SQL = (
     f"WITH c AS ({CLEAN_CENSUS_SQL}),\nu AS (SELECT DISTINCT * FROM ("
-    + " UNION ALL ".join(_unknown_sql(CENSUS[n]) for n in CENSUS.categorical)
+    + " UNION ALL ".join(_unknown_sql(n) for n in CENSUS.categorical)
     + '))\nSELECT source, feature, \'categories.unknown_level\' AS "check", CAST(COUNT(*) AS BIGINT) AS n_unknown, '
     "list_slice(list(value ORDER BY value), 1, 20) AS unknown FROM u GROUP BY source, feature")

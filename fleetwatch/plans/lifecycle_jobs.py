@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contract import CENSUS
 from ..functions.columns import round6, utc_day
 from ..functions.ordered import exact_quantiles_wide, interval_lookup
-from ..operators import drift, metrics, model, perturb, registry
+from ..operators import drift, metrics, model, perturb, registry, validate
+from ..operators.stored_model import load_terms, score_stored
 from ..session import read_table
 from ..sources import logs as log_source
 from . import drift_jobs, model_jobs
@@ -127,44 +129,45 @@ def retrain_cycle(spark: SparkSession, root: str, model_name: str | None = None,
     drifted = bool(report["drift_detected"]) if report else False
     base = {"model_name": model_name, "drift_detected": drifted, "forced": force,
             "drifted_features": list(report["drifted_features"]) if report else []}
+    versions = read_table(spark, root, "model_versions").where(F.col("model_name") == model_name)
+    base["candidate_version"] = (versions.agg(F.max("version")).first()[0] or 0) + 1
+
+    def outcome(decision: str, failed=(), error=None, aucs=None, delta=None) -> DataFrame:
+        aucs = aucs or {}
+        return spark.createDataFrame([{**base, "decision": decision, "failed_criteria": list(failed), "error": error,
+                                       "candidate_roc_auc": aucs.get("candidate"),
+                                       "incumbent_roc_auc": aucs.get("incumbent"), "delta": delta}], _OUTCOME_SCHEMA)
+
     if not (drifted or force):
-        return spark.createDataFrame([{**base, "decision": "skipped", "failed_criteria": [], "candidate_roc_auc": None,
-                                       "incumbent_roc_auc": None, "delta": None}], _OUTCOME_SCHEMA)
+        return outcome("skipped")
     inc = model_jobs._version_spec(spark, root, model_name, None)
     estimator, hyper = (inc[1], inc[2]) if inc else (model.LOGISTIC, {})
-    train = model_jobs.contract_rows(dev)
-    t0 = dt.datetime.now()
+    train = dev.where(F.size(CENSUS.faults()) == 0).checkpoint()
+    errors = validate.validate_training_data(train).where(F.col("severity") == "error").count()
+    started = dt.datetime.now()
     known = model.BOOSTED_PARAMS if estimator == model.BOOSTED else model.LOGISTIC_PARAMS
     try:
         candidate = model.fit(estimator, train, seed=seed, params={k: float(v) for k, v in hyper.items() if k in known})
-    except Exception:
-        return spark.createDataFrame([{**base, "decision": "reject", "failed_criteria": ["retraining_failed"],
-                                       "candidate_roc_auc": None, "incumbent_roc_auc": None, "delta": None}],
-                                     _OUTCOME_SCHEMA)
-    seconds = (dt.datetime.now() - t0).total_seconds()
+    except (ValueError, PySparkException) as e:
+        return outcome("reject", ["retraining_failed"], str(e))
+    seconds = (dt.datetime.now() - started).total_seconds()
     holdout = model.complete_rows(rows.where(F.col("source") == "holdout"))
-    scored = model.score(candidate, holdout, keep=("line_id", "label")).withColumn("role", F.lit("candidate"))
-    if inc is not None:
-        scored = scored.unionByName(model.score(model_jobs._fit_version(spark, root, inc), holdout,
-                                                keep=("line_id", "label")).withColumn("role", F.lit("incumbent")))
+    scored = model.score(candidate, holdout, keep=("line_id", "label")).select(
+        F.lit("candidate").alias("role"), "label", "probability")
+    terms = load_terms(read_table(spark, root, "model_store"), model_name, inc[0]) if inc else []
+    if terms:
+        scored = scored.unionByName(score_stored(holdout, terms).select(F.lit("incumbent").alias("role"), "label", "probability"))
     aucs = {r["role"]: r["roc_auc"] for r in metrics.evaluate(scored.checkpoint(), ["role"]).collect()}
-    lat = read_table(spark, root, "http_requests")
-    from ..operators.logs import latency_ratio
-    lr = latency_ratio(lat).where(F.col("model_name") == model_name).first()
-    evidence = spark.createDataFrame([(
-        1, model_name, (inc[0] + 1) if inc else 1, "roc_auc", aucs.get("candidate"), aucs.get("incumbent"),
-        lr["candidate_p50_ms"] if lr else None, lr["candidate_p95_ms"] if lr else None,
-        lr["incumbent_p50_ms"] if lr else None, lr["incumbent_p95_ms"] if lr else None,
-        train.count(), 0, seconds, dt.datetime.now(dt.timezone.utc))], EVIDENCE_SCHEMA)
+    # a candidate that has served nothing has no latency yet
+    evidence = spark.createDataFrame([(1, model_name, base["candidate_version"], "roc_auc", aucs.get("candidate"),
+                                       aucs.get("incumbent"), None, None, None, None, train.count(), errors, seconds,
+                                       dt.datetime.now(dt.timezone.utc))], EVIDENCE_SCHEMA)
     gate = registry.promotion_gate(evidence).first()
-    return spark.createDataFrame([{**base, "decision": gate["decision"], "failed_criteria": list(gate["failed_criteria"]),
-                                   "candidate_roc_auc": aucs.get("candidate"),
-                                   "incumbent_roc_auc": aucs.get("incumbent"), "delta": gate["delta"]}],
-                                 _OUTCOME_SCHEMA)
+    return outcome(gate["decision"], gate["failed_criteria"], aucs=aucs, delta=gate["delta"])
 
 
 _OUTCOME_SCHEMA = ("model_name string, drift_detected boolean, forced boolean, drifted_features array<string>, "
-                   "decision string, failed_criteria array<string>, candidate_roc_auc double, "
+                   "candidate_version int, decision string, failed_criteria array<string>, error string, candidate_roc_auc double, "
                    "incumbent_roc_auc double, delta double")
 
 
@@ -177,7 +180,7 @@ def apply_outcome(outcome: DataFrame, moves: DataFrame, alias_log_dir: str, acto
     next_id = moves.agg(F.max("move_id")).first()[0] or 0
     now = dt.datetime.now(dt.timezone.utc)
     rows = promoted.join(cur, "model_name", "left").select(
-        "model_name", "old", (F.coalesce("old", F.lit(0)) + 1).alias("new"))
+        "model_name", "old", F.col("candidate_version").alias("new"))
     out = rows.select(F.lit(next_id + 1).alias("move_id"), "model_name", F.lit("production").alias("alias"),
                       F.col("new").cast("int").alias("version"), F.lit("promote").alias("action"),
                       F.lit(now).alias("moved_at"), F.lit(actor).alias("actor")).unionByName(

@@ -364,15 +364,15 @@ SELECT DISTINCT ON (id) *, CAST(timezone('UTC', ts) AS DATE) AS day FROM predict
 
 
 def _quality_sql(f) -> str:
-    null = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if f.is_numeric else "")
-    if f.is_numeric:
-        oor = f"COUNT(*) FILTER (WHERE NOT ({null}) AND ({f.name} < {f.minimum} OR {f.name} > {f.maximum}))"
+    null = f"{f} IS NULL" + (f" OR isnan({f})" if f in CENSUS.bounds else "")
+    if f in CENSUS.bounds:
+        oor = f"COUNT(*) FILTER (WHERE NOT ({null}) AND ({f} < {CENSUS.bounds[f][0]} OR {f} > {CENSUS.bounds[f][1]}))"
         unk = "0"
     else:
-        levels = ", ".join("'" + v.replace("'", "''") + "'" for v in f.allowed_levels)
+        levels = ", ".join("'" + v.replace("'", "''") + "'" for v in CENSUS.levels[f])
         oor = "0"
-        unk = f"COUNT(*) FILTER (WHERE NOT ({null}) AND {f.name} NOT IN ({levels}))"
-    return (f"SELECT model_name, day, '{f.name}' AS feature, CAST(COUNT(*) AS BIGINT) AS rows, "
+        unk = f"COUNT(*) FILTER (WHERE NOT ({null}) AND {f} NOT IN ({levels}))"
+    return (f"SELECT model_name, day, '{f}' AS feature, CAST(COUNT(*) AS BIGINT) AS rows, "
             f"CAST(COUNT(*) FILTER (WHERE {null}) AS BIGINT) AS n_null, CAST({oor} AS BIGINT) AS n_out_of_range, "
             f"CAST({unk} AS BIGINT) AS n_unknown, ROUND(COUNT(*) FILTER (WHERE {null}) / COUNT(*), 6) AS null_rate "
             f"FROM d GROUP BY model_name, day")
@@ -380,7 +380,7 @@ def _quality_sql(f) -> str:
 
 SERVING_DATA_QUALITY_SQL = (
     "WITH d AS (SELECT DISTINCT ON (id) *, CAST(timezone('UTC', ts) AS DATE) AS day FROM prediction_log)\n"
-    + "\nUNION ALL\n".join(_quality_sql(f) for f in CENSUS.features))
+    + "\nUNION ALL\n".join(_quality_sql(f) for f in CENSUS.names))
 
 TRAFFIC_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT ON (id) * FROM prediction_log),

@@ -10,9 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, read_stream
-from ..streaming import alerts, counters, drift_monitor
+from ..operators.registry import alias_state
+from ..session import checkpoint_root, read_stream, read_table
+from ..streaming import alerts, counters, drift_monitor, scoring
 from .drift_jobs import development_baseline
 
 
@@ -55,3 +57,16 @@ def service_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
         _run(w)
     alerts.finish(spark, f"{base}/out")
     return alerts.service_alerts_result(spark, f"{base}/out")
+
+
+def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score all present request bodies with the production versions of the model store."""
+    base = _run_dir(spark, "score-requests")
+
+    def production() -> DataFrame:
+        return alias_state(read_table(spark, root, "alias_moves"), read_table(spark, root, "model_versions")).where(
+            F.col("alias") == "production").select("model_name", "version")
+
+    _run(scoring.score_request_stream(read_stream(spark, root, "request_payloads"), production,
+                                      lambda: read_table(spark, root, "model_store"), f"{base}/out", f"{base}/chk"))
+    return scoring.scored_requests(spark, f"{base}/out")

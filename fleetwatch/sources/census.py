@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..contract import CENSUS, MISSING_CATEGORY, MISSING_MARKER, Contract
+from ..contract import CENSUS, ColumnRules, DROPPED_COLUMNS, MISSING_CATEGORY, MISSING_MARKER, NEGATIVE_LABEL, POSITIVE_LABEL, RAW_COLUMNS, TARGET
 from ..functions.columns import parse_decimal
 
 LOGIC_VERSION = "ingest-2"
@@ -36,7 +36,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_raw_lines(lines: DataFrame, contract: Contract = CENSUS) -> DataFrame:
+def read_raw_lines(lines: DataFrame, contract: ColumnRules = CENSUS) -> DataFrame:
     """Record lines split on ',' into the named raw fields, as text.
 
     Leading white space is removed from each field and trailing white space kept, as a
@@ -46,7 +46,7 @@ def read_raw_lines(lines: DataFrame, contract: Contract = CENSUS) -> DataFrame:
     parts = F.split(F.col("line"), ",")
     fields = [
         F.when(F.size(parts) > i, F.regexp_replace(parts.getItem(i), WS_LEADING, "")).alias(name)
-        for i, name in enumerate(contract.raw_columns)
+        for i, name in enumerate(RAW_COLUMNS)
     ]
     return _record_lines(lines).select(
         "line_id", "file_name", "line_no", F.size(parts).cast("int").alias("n_fields"), *fields)
@@ -103,24 +103,24 @@ def verify_landing_files(lines: DataFrame, manifest: DataFrame, strict: bool = T
     )
 
 
-def _clean_fields(raw: DataFrame, contract: Contract) -> DataFrame:
+def _clean_fields(raw: DataFrame, contract: ColumnRules) -> DataFrame:
     """Trim, map '?' to the missing level, read numerics, strip label dots."""
     cols = [F.col("line_id"), F.col("file_name"), F.col("line_no"), _source_of(F.col("file_name")).alias("source"),
             F.col("n_fields")]
-    for f in contract.features:
-        v = F.regexp_replace(F.col(f.name), WS_BOTH, "")
-        if f.is_numeric:
-            cols.append(parse_decimal(v).alias(f.name))
-        elif f.nullable:
-            cols.append(F.when(v == MISSING_MARKER, F.lit(MISSING_CATEGORY)).otherwise(v).alias(f.name))
+    for f in contract.names:
+        v = F.regexp_replace(F.col(f), WS_BOTH, "")
+        if f in contract.bounds:
+            cols.append(parse_decimal(v).alias(f))
+        elif MISSING_CATEGORY in contract.levels[f]:
+            cols.append(F.when(v == MISSING_MARKER, F.lit(MISSING_CATEGORY)).otherwise(v).alias(f))
         else:
-            cols.append(v.alias(f.name))
-    target = F.regexp_replace(F.regexp_replace(F.col(contract.target), WS_BOTH, ""), r"\.+$", "")
-    cols.append(target.alias(contract.target))
+            cols.append(v.alias(f))
+    target = F.regexp_replace(F.regexp_replace(F.col(TARGET), WS_BOTH, ""), r"\.+$", "")
+    cols.append(target.alias(TARGET))
     return raw.select(*cols)
 
 
-def ingest_census(lines: DataFrame, contract: Contract = CENSUS) -> tuple[DataFrame, DataFrame]:
+def ingest_census(lines: DataFrame, contract: ColumnRules = CENSUS) -> tuple[DataFrame, DataFrame]:
     """Clean labelled records and the quarantined record lines.
 
     Returns ``(clean, quarantine)``. A record line with a field count other than the
@@ -128,22 +128,22 @@ def ingest_census(lines: DataFrame, contract: Contract = CENSUS) -> tuple[DataFr
     Repeated lines are kept, each as its own row.
     """
     cleaned = _clean_fields(read_raw_lines(lines, contract), contract)
-    n_raw = len(contract.raw_columns)
-    t = F.col(contract.target)
+    n_raw = len(RAW_COLUMNS)
+    t = F.col(TARGET)
     reason = (
         F.when(F.col("n_fields") != n_raw, F.concat(F.lit("field_count:"), F.col("n_fields").cast("string")))
-        .when(t.isNull() | ~t.isin(contract.positive_label, contract.negative_label), F.lit("unknown_label"))
+        .when(t.isNull() | ~t.isin(POSITIVE_LABEL, NEGATIVE_LABEL), F.lit("unknown_label"))
     )
     tagged = cleaned.withColumn("_reason", reason)
     clean = tagged.where(F.col("_reason").isNull()).select(
-        "line_id", "source", *contract.names, contract.target,
-        F.when(t == contract.positive_label, 1).otherwise(0).cast("int").alias("label"))
+        "line_id", "source", *contract.names, TARGET,
+        F.when(t == POSITIVE_LABEL, 1).otherwise(0).cast("int").alias("label"))
     quarantine = tagged.where(F.col("_reason").isNotNull()).select(
         "line_id", "file_name", "line_no", F.col("_reason").alias("reason"))
     return clean, quarantine
 
 
-def clean_census(lines: DataFrame, contract: Contract = CENSUS) -> DataFrame:
+def clean_census(lines: DataFrame, contract: ColumnRules = CENSUS) -> DataFrame:
     """The clean labelled table of ``ingest_census`` alone."""
     return ingest_census(lines, contract)[0]
 
@@ -153,7 +153,7 @@ def _json_str(col: Column) -> Column:
     return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
-def dataset_version(lines: DataFrame, manifest: DataFrame, contract: Contract = CENSUS) -> DataFrame:
+def dataset_version(lines: DataFrame, manifest: DataFrame, contract: ColumnRules = CENSUS) -> DataFrame:
     """Content identity of the landed dataset and its clean row counts per source.
 
     The id hashes the sorted file digests together with the cleaning rules, so the same
@@ -162,7 +162,7 @@ def dataset_version(lines: DataFrame, manifest: DataFrame, contract: Contract =
     digests = landed_digests(lines.join(manifest.select("file_name").distinct(), "file_name", "left_semi"))
     files = digests.agg(
         F.array_sort(F.collect_list(F.struct("file_name", "observed_sha256"))).alias("entries"))
-    dropped = ", ".join(f'"{c}"' for c in contract.dropped)
+    dropped = ", ".join(f'"{c}"' for c in DROPPED_COLUMNS)
     files_json = F.concat(F.lit("{"), F.array_join(F.transform(
         "entries", lambda e: F.concat(_json_str(e["file_name"]), F.lit(": "), _json_str(e["observed_sha256"]))), ", "),
         F.lit("}"))

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordered import earlier_maximum
 from ..operators.logs import service_alerts
 from .batches import read_batches, write_batch
 
@@ -27,18 +28,19 @@ PRED = "id long, ts timestamp, model_name string, probability double"
 FRONTIER = "table_name string, max_time timestamp"
 ALERTS = "window_start timestamp, signal string, model_name string, level string, value double"
 MARK = "emitted_until timestamp, scores_until timestamp"
+BLOCK_ROWS = 50_000  # rows of a file that are ordered in one task
 # naive UTC, as timestamps come back from a UTC session
 BASELINE_END = dt.datetime(2026, 3, 15)
 
 
-def _fresh(batch: DataFrame, time_col: str, order: list, prev_max, lateness: dt.timedelta) -> DataFrame:
+def _fresh(batch: DataFrame, time_col: str, slot, order: list, prev_max, lateness: dt.timedelta) -> DataFrame:
     """Rows that are not late: time >= (largest earlier time) - lateness."""
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max(time_col).over(w)
+    batch = earlier_maximum(batch, slot, order, time_col, "_before")
+    before = F.col("_before")
     if prev_max is not None:
         before = F.greatest(before, F.lit(prev_max).cast("timestamp"))
     late = F.col(time_col) < before - F.make_dt_interval(secs=F.lit(lateness.total_seconds()))
-    return batch.withColumn("_late", F.coalesce(late, F.lit(False))).where(~F.col("_late")).drop("_late")
+    return batch.withColumn("_late", F.coalesce(late, F.lit(False))).where(~F.col("_late")).drop("_late", "_before")
 
 
 def service_alerts_stream(requests: DataFrame, events: DataFrame, log: DataFrame, out_dir: str, checkpoint: str,
@@ -46,13 +48,15 @@ def service_alerts_stream(requests: DataFrame, events: DataFrame, log: DataFrame
     spark = requests.sparkSession
     file_order = [F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"),
                   F.col("_metadata.row_index")]
-    def land(kind: str, schema: str, time_col: str, order: list, dedupe: bool):
+    file_block = F.struct(*file_order[:2], F.floor(F.col("_metadata.row_index") / BLOCK_ROWS).alias("block"))
+
+    def land(kind: str, schema: str, time_col: str, slot, order: list, dedupe: bool):
         cols = [c.split()[0] for c in schema.split(", ")]
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             prev = read_batches(spark, f"{out_dir}/frontier_{kind}", FRONTIER, before=batch_id).agg(
                 F.max("max_time")).first()[0]
-            rows = _fresh(batch, time_col, order, prev, lateness).select(*cols)
+            rows = _fresh(batch, time_col, slot, order, prev, lateness).select(*cols)
             if dedupe:
                 seen = read_batches(spark, f"{out_dir}/{kind}", schema, before=batch_id).select("id")
                 rows = rows.dropDuplicates(["id"]).join(seen, "id", "left_anti")
@@ -66,11 +70,11 @@ def service_alerts_stream(requests: DataFrame, events: DataFrame, log: DataFrame
 
     writers = [
         requests.select("*", "_metadata").writeStream.foreachBatch(
-            land("requests", REQ, "started_at", file_order, False)).option("checkpointLocation", f"{checkpoint}/r"),
+            land("requests", REQ, "started_at", file_block, file_order, False)).option("checkpointLocation", f"{checkpoint}/r"),
         events.select("*", "_metadata").writeStream.foreachBatch(
-            land("events", EV, "ts", file_order, False)).option("checkpointLocation", f"{checkpoint}/e"),
+            land("events", EV, "ts", file_block, file_order, False)).option("checkpointLocation", f"{checkpoint}/e"),
         log.writeStream.foreachBatch(
-            land("predictions", PRED, "ts", [F.col("logged_at"), F.col("id")], True)).option(
+            land("predictions", PRED, "ts", F.date_trunc("minute", "logged_at"), [F.col("logged_at"), F.col("id")], True)).option(
             "checkpointLocation", f"{checkpoint}/p"),
     ]
     return writers

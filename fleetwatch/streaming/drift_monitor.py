@@ -13,17 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contract import CENSUS
 from ..functions.columns import utc_day
+from ..functions.ordered import earlier_maximum
 from ..operators import drift
 from .batches import read_batches, write_batch
 
 KEYS = ["model_name", "day"]
-ROW_SCHEMA = "id long, model_name string, day date, " + ", ".join(
-    f"{f.name} {'double' if f.is_numeric else 'string'}" for f in CENSUS.features)
+ROW_SCHEMA = f"id long, model_name string, day date, {CENSUS.ddl}"
 MAX_SCHEMA = "max_ts timestamp"
 REPORT_SCHEMA = ("model_name string, day date, current_rows long, n_drifted int, drifted_features array<string>, "
                  "max_psi double, drift_detected boolean")
@@ -43,10 +43,8 @@ def drift_stream(log_stream: DataFrame, baseline: DataFrame, out_dir: str, check
         seen = read_batches(spark, f"{out_dir}/rows", ROW_SCHEMA, before=batch_id).select("id")
         prev_max = read_batches(spark, f"{out_dir}/max", MAX_SCHEMA, before=batch_id).agg(
             F.max("max_ts")).first()[0]
-        # Lateness needs the largest event time of the rows read before each row; the
-        # ordered window spans one micro-batch, whose size the trigger bounds.
-        w = Window.orderBy("logged_at", "id").rowsBetween(Window.unboundedPreceding, -1)
-        ordered = batch.withColumn("_before", F.max("ts").over(w))
+        ordered = earlier_maximum(batch, F.date_trunc("minute", "logged_at"), [F.col("logged_at"), F.col("id")], "ts",
+                                  "_before")
         before = F.greatest(F.col("_before"), F.lit(prev_max).cast("timestamp")) if prev_max else F.col("_before")
         late = F.unix_micros("ts") < F.unix_micros(before) - F.lit(lateness_us)
         fresh = ordered.where(~F.coalesce(late, F.lit(False))).dropDuplicates(["id"]).join(seen, "id", "left_anti")

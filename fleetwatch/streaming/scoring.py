@@ -1,82 +1,77 @@
 """Scoring inbound request bodies as a stream with each model's production version.
 
-Per micro-batch: bodies are validated exactly as in batch parsing; the production
-version of every model in the batch is resolved once (so all records of a batch, and of
-a request, share one version); accepted records are scored and appended to a prediction
-log, and rejected requests to an events table, both under the batch id so a replayed
-batch rewrites rather than duplicates. A model whose version cannot be loaded keeps the
-model it served before; with no model at all its requests are rejected as
-``model_not_loaded``.
+Per micro-batch, requests are checked exactly as in batch parsing and one version per model is
+chosen: the target of its production alias. If that version is not in the model store, the one
+that the model served in the batch before stays. The choice is stored with the batch, so a
+restart goes on with the same versions. Requests of a model without a production version, or
+with none that ever loaded, are rejected as ``model_not_loaded``. Scored records and rejected
+requests are written under the batch id: a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contract import CENSUS
-from ..operators import model as models
+from ..contract import CENSUS, NEGATIVE_LABEL, POSITIVE_LABEL
+from ..operators.stored_model import pack_versions, score_versions
 from ..sources.requests import accepted_records, request_status
-from .batches import write_batch
+from .batches import read_batches, write_batch
 
-STATUS_KIND = {"validation_error": 422, "payload_too_large": 413}
+SERVING = "model_name string, version int"
+PREDICTIONS = ("request_id string, position int, model_name string, model_version string, probability double, "
+               f"prediction int, label string, batch_size int, {CENSUS.ddl}")
+REJECTIONS = "request_id string, kind string, status_code int, detail string"
 
 
-def score_request_stream(payloads: DataFrame, production_versions: Callable[[], DataFrame],
-                         load_model: Callable[[str, int], PipelineModel | None], out_dir: str, checkpoint: str,
-                         threshold: float = 0.5):
-    """``production_versions()`` returns (model_name, version) rows as of now;
-    ``load_model(name, version)`` returns a fitted pipeline or None when it cannot load."""
-    serving: dict[str, tuple[int, PipelineModel]] = {}
+def choose_versions(production: DataFrame, store: DataFrame, before: DataFrame) -> DataFrame:
+    """(model_name, version) to serve, for models whose production alias is set.
 
-    def current_model(name: str, version: int) -> tuple[int, PipelineModel] | None:
-        held = serving.get(name)
-        if held is None or held[0] != version:
-            try:
-                loaded = load_model(name, version)
-            except Exception:
-                loaded = None
-            if loaded is not None:
-                serving[name] = (version, loaded)
-        return serving.get(name)
+    ``production`` and ``before`` hold (model_name, version): the alias targets, and what was served last.
+    """
+    stored = store.select("model_name", "version").distinct().withColumn("_stored", F.lit(True))
+    last = before.select("model_name", F.col("version").alias("_last"))
+    return (production.where(F.col("version").isNotNull()).join(stored, ["model_name", "version"], "left")
+            .join(last, "model_name", "left")
+            .select("model_name", F.when(F.col("_stored"), F.col("version")).otherwise(F.col("_last")).cast("int").alias("version"))
+            .where(F.col("version").isNotNull()))
+
+
+def score_request_stream(payloads: DataFrame, production: Callable[[], DataFrame], store: Callable[[], DataFrame],
+                         out_dir: str, checkpoint: str, threshold: float = 0.5):
+    """``production()`` gives (model_name, version) and ``store()`` the model store, both as of now."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        earlier = read_batches(spark, f"{out_dir}/serving", SERVING, before=batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        terms = store()
+        write_batch(choose_versions(production(), terms, earlier.where(F.col("batch_id") == F.lit(last))),
+                    f"{out_dir}/serving", batch_id)
+        serving = read_batches(spark, f"{out_dir}/serving", SERVING).where(F.col("batch_id") == batch_id).drop("batch_id")
         status = request_status(batch).checkpoint()
-        rejected = status.where(F.col("status") != "accepted").select(
-            "request_id", F.col("status").alias("kind"), F.col("status_code"),
-            F.to_json(F.col("errors")).alias("detail"))
-        records = accepted_records(status)
-        names = [r[0] for r in records.select("model_name").distinct().collect()]  # one row per model in the batch
-        wanted = {r["model_name"]: r["version"] for r in production_versions().collect()}
-        scored, missing = [], []
-        for name in names:
-            held = current_model(name, wanted[name]) if wanted.get(name) is not None else serving.get(name)
-            if held is None:
-                missing.append(name)
-                continue
-            version, fitted = held
-            rows = records.where(F.col("model_name") == name)
-            s = models.score(fitted, rows.withColumn("line_id", F.lit(0)), threshold,
-                             keep=("request_id", "position", "model_name", "batch_size", *CENSUS.names))
-            scored.append(s.select("request_id", "position", "model_name", F.lit(str(version)).alias("model_version"),
-                                   "probability", "prediction", F.col("label_text").alias("label"), "batch_size",
-                                   *CENSUS.names))
-        if missing:
-            rejected = rejected.unionByName(status.where(
-                (F.col("status") == "accepted") & F.col("model_name").isin(*missing)).select(
-                "request_id", F.lit("model_not_loaded").alias("kind"), F.lit(503).alias("status_code"),
-                F.lit(None).cast("string").alias("detail")))
-        out = None
-        for s in scored:
-            out = s if out is None else out.unionByName(s)
-        if out is None:
-            out = spark.createDataFrame([], "request_id string, position int, model_name string, model_version string, "
-                                            "probability double, prediction int, label string, batch_size int")
-        write_batch(out, f"{out_dir}/predictions", batch_id)
-        write_batch(rejected, f"{out_dir}/events", batch_id)
+        scored = score_versions(accepted_records(status), pack_versions(terms.join(serving, ["model_name", "version"])))
+        predicted = F.col("probability") >= threshold
+        write_batch(scored.select(
+            "request_id", "position", "model_name", F.col("version").cast("string").alias("model_version"), "probability",
+            predicted.cast("int").alias("prediction"), F.when(predicted, POSITIVE_LABEL).otherwise(NEGATIVE_LABEL).alias("label"),
+            "batch_size", *CENSUS.names), f"{out_dir}/predictions", batch_id)
+        refused = status.where(F.col("status") != "accepted").select(
+            "request_id", F.col("status").alias("kind"), "status_code", F.to_json("errors").alias("detail"))
+        unserved = status.where(F.col("status") == "accepted").join(serving, "model_name", "left_anti").select(
+            "request_id", F.lit("model_not_loaded").alias("kind"), F.lit(503).alias("status_code"),
+            F.lit(None).cast("string").alias("detail"))
+        write_batch(refused.unionByName(unserved), f"{out_dir}/events", batch_id)
 
     return payloads.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+
+def scored_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The prediction log that the stream has written so far."""
+    return read_batches(spark, f"{out_dir}/predictions", PREDICTIONS).drop("batch_id", *CENSUS.names)
+
+
+def rejected_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/events", REJECTIONS).drop("batch_id")

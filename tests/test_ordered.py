@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.ordered import exact_quantiles_wide, interval_lookup, running_totals
+from fleetwatch.functions.ordered import earlier_maximum, exact_quantiles_wide, interval_lookup, running_totals
 
 
 def test_running_totals_equal_plain_window(spark):
@@ -29,3 +29,10 @@ def test_interval_lookup_finds_the_containing_span(spark):
     pts = spark.createDataFrame([("a", 3), ("a", 10), ("a", 99), ("b", 6), ("b", 5)], "k string, p long")
     got = {(r.k, r.p): r.tag for r in interval_lookup(pts, spans, ["k"], "p", "lo", "hi", 4, how="left").collect()}
     assert got == {("a", 3): "x", ("a", 10): "y", ("a", 99): "y", ("b", 6): None, ("b", 5): "z"}
+
+
+def test_earlier_maximum_crosses_slots(spark):
+    values = [5, 3, None, 9, 1, 9, 2]
+    df = spark.createDataFrame(list(enumerate(values)), "i long, v long")
+    got = {r.i: r.before for r in earlier_maximum(df, F.floor(F.col("i") / 2), [F.col("i")], "v", "before").collect()}
+    assert [got[i] for i in range(7)] == [None, 5, 5, 5, 9, 9, 9]

@@ -2,8 +2,9 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators import validate
 
-GOOD = (39.0, "State-gov", 13.0, "Never-married", "Adm-clerical", "Not-in-family", "White", "Male", 2174.0, 0.0,
-        40.0, "United-States", "<=50K", 0)
+from records import RECORD
+
+GOOD = (*[float(v) if isinstance(v, int) else v for v in RECORD.values()], "<=50K", 0)
 SCHEMA = ("age double, workclass string, education_num double, marital_status string, occupation string, "
           "relationship string, race string, sex string, capital_gain double, capital_loss double, "
           "hours_per_week double, native_country string, income string, label int")
