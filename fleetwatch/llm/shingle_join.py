@@ -121,21 +121,30 @@ def frequent_shingles(docs: DataFrame, limit: int = ORDER_SAMPLE, least: int = 3
 
 
 def pack_point(shingles: np.ndarray) -> bytes:
-    """Group counts of a set, in two bytes each or in eight where one is too large for that; the
-    first byte says which. Sets of random shingles can be told apart while they have at most
-    some eight shingles a group, so the number of groups doubles with the size."""
-    groups = max(GROUPS, 1 << (len(shingles) // 8).bit_length())
+    """Group counts of a set, after one byte that says how many bytes each takes. Sets of random
+    shingles can be told apart while they have few shingles a group, so the number of groups
+    doubles with the size."""
+    groups = max(GROUPS, 1 << (len(shingles) // 4).bit_length())
     counts = np.bincount(shingles % groups, minlength=groups)
-    small = counts.max() < 1 << 16
-    return (b"\2" if small else b"\x08") + counts.astype(np.uint16 if small else np.int64).tobytes()
+    width = next(w for w in (1, 2, 8) if int(counts.max()) < 1 << 8 * w)
+    return bytes([width]) + counts.astype(f"u{width}").tobytes()
 
 
 def unpack_points(packed: list[bytes]) -> np.ndarray:
     """Points with as many groups as the shortest has: groups of the others are added up, which
     keeps the bound true, as numbers of groups divide each other."""
-    points = [np.frombuffer(p, np.uint16 if p[0] == 2 else np.int64, offset=1).astype(np.int64) for p in packed]
+    points = [np.frombuffer(p, f"u{p[0]}", offset=1) for p in packed]
     groups = min(map(len, points))
-    return np.stack([p if len(p) == groups else p.reshape(-1, groups).sum(axis=0) for p in points])
+    return np.stack([p.reshape(-1, groups).sum(axis=0, dtype=np.int64) for p in points])
+
+
+def size_bands(packed: list[bytes], sizes: np.ndarray, percent: int = PERCENT) -> Iterator[np.ndarray]:
+    """Positions of points to compare with each other: those with one number of groups, and the
+    larger ones still close enough in size to link with them. So a short text among long ones
+    does not blur the long ones' points."""
+    groups = np.array([(len(p) - 1) // p[0] for p in packed])
+    for g in np.unique(groups):
+        yield np.flatnonzero((groups == g) | (groups > g) & (sizes * percent <= 100 * sizes[groups == g].max()))
 
 
 def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
@@ -233,8 +242,9 @@ def pair_large(shared: DataFrame, points: DataFrame, percent: int = PERCENT) ->
 
     def run(batches):
         for rows in _grouped(batches, "shingle"):
-            if rows.num_rows > 1:
-                yield _members(possible_links(unpack_points(rows["point"].to_pylist()), rows["n"].to_numpy(), percent), rows["set_key"].to_numpy())
+            packed, sizes, keys = rows["point"].to_pylist(), rows["n"].to_numpy(), rows["set_key"].to_numpy()
+            for band in size_bands(packed, sizes, percent):
+                yield _members(possible_links(unpack_points([packed[i] for i in band]), sizes[band], percent), keys[band])
 
     met = shared.where(F.col("meet") > SMALL).select("shingle", "set_key").join(points, "set_key")
     return met.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(run, "grp long, node long")

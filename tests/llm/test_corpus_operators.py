@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from fleetwatch.llm import repeated_passages, shingle_join, warc
@@ -53,6 +54,21 @@ def test_groups_by_brute_force(spark, texts):
     assert shingle_join.group_documents(docs.limit(0)).count() == 0
 
 
+def test_short_set_leaves_long_ones_apart():
+    rng = np.random.default_rng(3)
+    draw = lambda n: rng.integers(-1 << 62, 1 << 62, n)
+    long = [draw(5000) for _ in range(6)]
+    near = [np.concatenate([x[:4500], draw(900)]) for x in long[:2]]  # similarity above 0.75
+    edge = draw(1023)  # its near copy has twice as many groups
+    sets = [draw(30), *long, *near, edge, np.concatenate([edge, draw(5)]), np.zeros(70_000, np.int64)]
+    packed, sizes = [shingle_join.pack_point(s) for s in sets], np.array([len(s) for s in sets])
+    linked = set()
+    for band in shingle_join.size_bands(packed, sizes):
+        found = shingle_join.possible_links(shingle_join.unpack_points([packed[i] for i in band]), sizes[band])
+        linked |= {(int(band[f]), int(i)) for f, i in zip(found, band) if band[f] != i}
+    assert {tuple(sorted(x)) for x in linked} == {(1, 7), (2, 8), (9, 10)}
+
+
 def test_passages_by_brute_force(spark, texts):
     raw = [(t or "").encode() for t in texts]
     first = {}
