@@ -45,11 +45,11 @@ def round6(col: Column) -> Column:
 def unit_hash(seed, key: Column) -> Column:
     """u(seed, key): a uniform number in [0, 1) fixed by seed and key alone.
 
-    It is the first 8 hex digits of md5(seed ':' key) over 2^32, so it does not depend on
+    It is the first 13 hex digits of md5(seed ':' key) over 2^52, so it does not depend on
     partitioning or row order and any SQL engine with md5 can recompute it.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(1 << 52))
 
 
 def seeded_digest(seed, key: Column) -> Column:

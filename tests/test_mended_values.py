@@ -1,11 +1,13 @@
 """Values worked out by hand, with a null or an odd case in each."""
 
+import hashlib
 import math
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from fleetwatch.functions.columns import unit_hash
 from fleetwatch.functions.ordered import exact_quantiles_wide, running_totals
 from fleetwatch.operators import features, perturb
 from fleetwatch.operators.stored_model import score_stored
@@ -63,3 +65,8 @@ def test_stored_terms_add_up(spark):
              term("linear", "net_capital", 7.0), term("level", "hours_band", 0.75, level="overtime")]
     got = score_stored(record, terms).first()
     assert got.probability == pytest.approx(1 / (1 + math.exp(-2.0))) and got.prediction == 1
+
+
+def test_draws_use_52_bits_of_the_digest(spark):
+    got = {r.id: r.u for r in spark.range(50).select("id", unit_hash(7, F.col("id")).alias("u")).collect()}
+    assert got == {i: int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:13], 16) / 2**52 for i in range(50)}
