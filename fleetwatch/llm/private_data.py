@@ -2,10 +2,10 @@
 
 Base spans come from the formats of e-mail addresses, IP addresses, card and phone numbers.
 From there extraction bootstraps itself. Known entities (the base spans and keys of fixed
-lengths) vote for the contexts they stand in, contexts vote for the other values that stand
-there, and the graph of contexts and values is scored again until the votes settle. Values that
-trusted contexts agree on are reported as further spans, wherever they stand. All of it is
-DataFrame and SQL work.
+lengths) vote for the contexts they stand in, and contexts vote for the other values that stand
+there. Values that trusted contexts agree on count as known from then on and vote for further
+contexts, until nothing new is found. They are reported as further spans, wherever they stand.
+All of it is DataFrame and SQL work.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def base_spans(text: Column, kind: str) -> Column:
 
 def find_base(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, one array of spans per kind, candidates) of every row; null texts count
-    as empty. Candidates are words with a digit: value, context, known kind and place."""
+    as empty. Candidates are words with a digit: value, known kind, place, the words before it and
+    its shape."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"))
     rows = rows.select("doc_id", "text", *[base_spans(F.col("text"), k).alias(k) for k in KINDS])
@@ -114,7 +115,7 @@ def find_base(docs: DataFrame) -> DataFrame:
         words = F.regexp_extract(left, r"(\S+\s+\S+)\s*$", 1)
         shape = F.when(value.rlike("^[0-9]+$"), "digits").when(value.rlike("^[0-9a-fA-F]+$"), "hex").otherwise("mixed")
         return F.struct(start.alias("s"), end.alias("e"), value.alias("v"), known.alias("kind"),
-                        F.concat_ws(" ", F.regexp_replace(words, r"[^\p{L}0-9=:\s]", ""), shape).alias("context"))
+                        F.regexp_replace(words, r"[^\p{L}0-9=:\s]", "").alias("words"), shape.alias("shape"))
 
     found = F.when(F.col("text").rlike("[0-9]"), F.filter(
         F.transform(matches(F.col("text"), CANDIDATE), candidate), lambda c: F.length(c["v"]) >= LEAST_LENGTH))
@@ -124,29 +125,43 @@ def find_base(docs: DataFrame) -> DataFrame:
 def learn_values(found: DataFrame, rounds: int = 3, confidence: float = 0.8, least_values: int = 3) -> DataFrame:
     """(value, kind) of unknown values that trusted contexts agree on.
 
-    The graph has an edge for each distinct pair of context and value. Known values have belief
-    1 in their kind. In each round a context's trust in a kind is the summed belief of its
-    values over their number plus one, and the belief in an unknown value is the trust of its
-    best context. A context needs at least ``least_values`` distinct values, so that one known
-    value does not vouch for its neighbours.
+    A value stands in two contexts: the words before it, and these words together with its shape.
+    So values of a new shape are found after words that known ones follow, and words that many
+    kinds of values follow can still be telling for one shape. The graph has an edge for each
+    distinct pair of context and value.
+
+    Known values have belief 1 in their kind. In each round a context's trust in a kind is the
+    summed belief of its values over their number plus one, and the belief in an unknown value is
+    the trust of its best context. The rounds of a pass are few, as unknown values hand a context's
+    own trust back to it: without an end, a few known values would vouch for any number of others.
+    Values that reach ``confidence`` are known in the next pass, and passes end when no value is
+    new. A context needs at least ``least_values`` distinct values, so that one known value does
+    not vouch for its neighbours.
     """
+    # "|" is never part of the words; without any words, only the shape can tell
+    contexts = F.array_compact(F.array(F.concat_ws("|", "c.words", "c.shape"), F.when(F.trim("c.words") != "", F.col("c.words"))))
     edges = materialize(
-        found.select(F.explode("candidates").alias("c")).groupBy(F.col("c.context").alias("context"), F.col("c.v").alias("value"))
-        .agg(F.max("c.kind").alias("kind")), "context-graph")
-    sizes = edges.groupBy("context").agg(F.count("*").alias("n"), F.count("kind").alias("known")).where(
-        (F.col("n") >= least_values) & (F.col("known") > 0))
-    edges = materialize(edges.join(sizes.select("context", "n"), "context"), "context-graph")
-    seeds = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("belief")).distinct()
-    beliefs = seeds
-    for _ in range(rounds):
-        trust = (edges.drop("kind").join(beliefs, "value").groupBy("context", "kind")
-                 .agg((F.sum("belief") / (F.first("n") + 1)).alias("trust")).where(F.col("trust") > 0.1))
-        learned = (edges.where("kind is null").drop("kind").join(trust, "context").groupBy("value", "kind")
-                   .agg(F.max("trust").alias("belief")).join(seeds.select("value"), "value", "left_anti"))
-        beliefs = materialize(seeds.unionByName(learned), "beliefs")
-    return (beliefs.join(seeds.select("value"), "value", "left_anti").groupBy("value")
-            .agg(F.max_by("kind", F.struct("belief", "kind")).alias("kind"), F.max("belief").alias("belief"))
-            .where(F.col("belief") >= confidence).select("value", "kind"))
+        found.select(F.explode("candidates").alias("c")).select(F.explode(contexts).alias("context"), F.col("c.v").alias("value"), "c.kind")
+        .groupBy("context", "value").agg(F.max("kind").alias("kind")), "context-graph")
+    sizes = edges.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= least_values)
+    edges = materialize(edges.join(sizes, "context"), "context-graph")
+    known = materialize(edges.where("kind is not null").select(
+        "value", "kind", F.lit(1.0).alias("belief"), F.lit(False).alias("learned")).distinct(), "beliefs")
+    while True:
+        beliefs = seeds = known.drop("learned")
+        for _ in range(rounds):
+            trust = (edges.drop("kind").join(beliefs, "value").groupBy("context", "kind")
+                     .agg((F.sum("belief") / (F.first("n") + 1)).alias("trust")).where(F.col("trust") > 0.1))
+            voted = (edges.where("kind is null").drop("kind").join(trust, "context").groupBy("value", "kind")
+                     .agg(F.max("trust").alias("belief")).join(seeds.select("value"), "value", "left_anti"))
+            beliefs = materialize(seeds.unionByName(voted), "beliefs")
+        new = (beliefs.join(seeds.select("value"), "value", "left_anti").groupBy("value")
+               .agg(F.max_by("kind", F.struct("belief", "kind")).alias("kind"), F.max("belief").alias("belief"))
+               .where(F.col("belief") >= confidence).select("value", "kind", F.lit(1.0).alias("belief"), F.lit(True).alias("learned")))
+        new = materialize(new, "beliefs")
+        if new.isEmpty():
+            return known.where("learned").select("value", "kind")
+        known = materialize(known.unionByName(new), "beliefs")
 
 
 def find_private_data(docs: DataFrame, **learning: float) -> DataFrame:

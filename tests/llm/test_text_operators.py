@@ -122,6 +122,18 @@ def test_private_data_and_learned_values(spark, odd):
     assert sorted(map(str, private_data.redact(odd).collect())) == sorted(map(str, odd.collect()))
 
 
+def test_learned_values_lead_to_further_ones(spark):
+    # made-up keys: digests, and others with letters beyond a to f
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    other = [f"ghp_{digest(i)[:20]}XyZ" for i in range(12)]
+    texts = [f"the token = {digest(i)} ends" for i in range(12)] + [f"the token = {v} ends" for v in other[:6]]
+    texts += [f"we log in with {v} today" for v in other[:9]]  # no digest stands here
+    texts += [f"the build number {digest(100 + i)} passed" for i in range(2)] + [f"the build number v{i}.20.300 passed" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [m.kind for m in r.learned] for r in private_data.find_private_data(docs).collect()}
+    assert found == {i: ["key"] if i < 29 else [] for i in range(len(texts))}
+
+
 def test_rates_meet_targets(spark, odd):
     rows = [(i, [1.0, 0.0] if i % 4 else [0.2, 0.8], 10) for i in range(100)]
     members = spark.createDataFrame(rows, "doc_id long, p array<double>, n_tokens long")
