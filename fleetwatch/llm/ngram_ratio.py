@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .common import bounded_sample, map_rows
+from .common import map_rows
 
 BUCKETS = 1 << 16
-TRUSTED_LIMIT = 20_000  # trusted documents that stand for the target
 THRESHOLD = -0.1
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -108,6 +107,5 @@ def judge_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRE
 def filter_by_ngram_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document; trusted text is what ``labels`` marks as good quality."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    trusted = docs.join(F.broadcast(bounded_sample(good, "doc_id", TRUSTED_LIMIT)), "doc_id", "left_semi")
+    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
     return judge_documents(docs, log_ratios(count_ngrams(trusted), count_ngrams(docs)))

@@ -72,6 +72,15 @@ def test_ratio_prefers_trusted_text(spark, odd):
     assert ngram_ratio.judge_documents(odd.limit(0), ratios).count() == 0
 
 
+def test_every_trusted_text_counts(spark, scratch_dir):
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('text ', sha2(string(id), 256)) as text")
+    docs.write.parquet(f"{scratch_dir}/trusted/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality").write.parquet(f"{scratch_dir}/trusted/labels.parquet")
+    ratios = ngram_ratio.log_ratios(ngram_ratio.count_ngrams(docs.where("doc_id % 10 > 0")), ngram_ratio.count_ngrams(docs))
+    expected = ngram_ratio.judge_documents(docs, ratios).collect()
+    assert sorted(ngram_ratio.filter_by_ngram_ratio(spark, f"{scratch_dir}/trusted").collect()) == sorted(expected)
+
+
 def test_trees_learn_a_rule_and_keep_columns(spark, odd):
     rng = np.random.default_rng(0)
     x = rng.random((2000, len(quality_trees.STATISTICS)))
