@@ -7,8 +7,8 @@ A bucket's name is a 64-bit hash, so documents are refined apart from each other
 names travel.
 
 Few positions need their bucket compared with other documents. Each 50-byte string contains
-24-byte strings, and the one with the smallest name stands for it; neighbouring strings with
-the same one are a run. In a first exchange documents learn which of these names stand in
+24-byte strings, and the one with the smallest name stands for it; up to 50 neighbouring strings
+with the same one are a run. In a first exchange documents learn which of these names stand in
 other documents, too, and which runs stand as a whole in a smaller one. The second exchange
 finds the smallest document of each single string, for runs that are still open: their name
 is shared, and no smaller document has all of them. Of a passage with many copies, only the
@@ -89,9 +89,12 @@ def _runs(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _distinct_grams(unit: Unit, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Run starts of the smallest grams, their distinct names, the index of each run's name, and
-    whether a name stands in several documents of the unit."""
+    whether a name stands in several documents of the unit. A gram that recurs soon enough would
+    make a run of any length, so runs are divided into pieces of at most LENGTH places."""
     low = unit.smallest_grams(gram)
     starts = _runs(low, unit.doc)
+    pieces = -(-np.diff(np.r_[starts, len(low)]) // LENGTH)
+    starts = np.repeat(starts, pieces) + LENGTH * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     names, index = np.unique(low[starts], return_inverse=True)
     first, last = np.full(len(names), len(unit.ids)), np.full(len(names), -1)
     np.minimum.at(first, index, unit.doc[starts])
@@ -180,7 +183,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
     runs_base = 1 << bits
 
     def run_names(unit: Unit, whole: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        # a run is shorter than a string, so its first and last string hold all of its bytes
+        # a run has at most LENGTH places, so its first and last string hold all of its bytes
         last = np.r_[starts[1:], len(unit.at)] - 1
         return refine(whole[unit.at[starts]] + (last - starts).astype(np.uint64), whole[unit.at[last]], 0)
 

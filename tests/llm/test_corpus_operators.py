@@ -69,7 +69,8 @@ def test_short_set_leaves_long_ones_apart():
     assert {tuple(sorted(x)) for x in linked} == {(1, 7), (2, 8), (9, 10)}
 
 
-def test_passages_by_brute_force(spark, texts):
+def trimmed(texts):
+    """What removal leaves of each text, string by string."""
     raw = [(t or "").encode() for t in texts]
     first = {}
     for i, b in enumerate(raw):
@@ -81,8 +82,22 @@ def test_passages_by_brute_force(spark, texts):
         kept = bytes(c for c, g in zip(b, gone) if not g)
         spans = sum(g and (q == 0 or not gone[q - 1]) for q, g in enumerate(gone))
         expected[i] = (len(b), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_passages_by_brute_force(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeated(docs).collect()} == expected
+    assert {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeated(docs).collect()} == trimmed(texts)
+
+
+def test_passages_that_differ_between_equal_ends(spark):
+    rng = random.Random(8)
+    forms = []
+    for _ in range(300):
+        field = "".join(rng.choice("abcdefgh") for _ in range(24))
+        forms += [field.join("0000" + middle + "0000") for middle in ("00000", "00100")]
+    docs = spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")
+    assert {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeated(docs).collect()} == trimmed(forms)
 
 
 def test_archives_round_trip(spark, scratch_dir):
