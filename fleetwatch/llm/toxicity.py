@@ -29,7 +29,7 @@ SEPARATORS = " .-_*"
 # and a real word break inside spaced-out letters.
 SUBSTITUTION, SEPARATION, INSERTION, BREAK = 1.0, 0.5, 3.0, 2.0
 SIGNS = 29  # character classes: word break, a to z, letters beyond them, digits and other signs
-SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .\-_*]){3,}[^\W_](?!\w)")
+SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .\-_*]){2,}[^\W_](?!\w)")
 EDGE = " \t\n\r\x0b\x0c.,;:?!\"'()[]{}<>%&*#=~^/\\|"
 REMEMBERED = 300_000  # restored words kept per task
 
@@ -136,13 +136,13 @@ class Reader(dict):
         return found
 
 
-def word_evidence(labelled: DataFrame, model: np.ndarray, least_documents: int = 4, least_share: float = 0.01,
+def word_evidence(labelled: DataFrame, model: np.ndarray, least_documents: int = 4,
                   least_ratio: float = 8.0) -> tuple[dict[str, float], float]:
     """Log odds that each telling word gives for label 1, and the log odds without any.
 
     ``labelled`` holds (doc_id, text, label). A word tells when it stands in at least
-    ``least_documents`` and ``least_share`` of the toxic documents and ``least_ratio`` times as
-    often there as in the others; few words do, so the table that reaches the driver is small.
+    ``least_documents`` toxic documents and ``least_ratio`` times as often there as in the others.
+    The number of labelled documents bounds the table that reaches the driver.
     Words of one text repeat each other's evidence: a logistic fit on the summed odds of the
     same documents scales them to what they are worth together.
     """
@@ -159,15 +159,15 @@ def word_evidence(labelled: DataFrame, model: np.ndarray, least_documents: int =
     ratio = ((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("c") + 0.5) / (clean + 1))
     told = (rows.select("label", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
-            .where((F.col("t") >= max(least_documents, least_share * toxic)) & (ratio >= least_ratio))
+            .where((F.col("t") >= least_documents) & (ratio >= least_ratio))
             .select("word", F.log(ratio).alias("w")).collect())
     words = {r.word: r.w for r in told}
-    odds = F.lit(0.0) if not words else F.aggregate(
-        "words", F.lit(0.0), lambda total, w: total + F.coalesce(F.try_element_at(F.create_map(
-            *[F.lit(x) for pair in sorted(words.items()) for x in pair]), w), F.lit(0.0)))
-    z, label, n = np.array(
-        [(r.z, r.label, r.n) for r in rows.groupBy(F.round(odds, 1).alias("z"), "label").agg(F.count("*").alias("n")).collect()],
-        float).T
+
+    def add():
+        return lambda labels, found: {"label": labels, "z": [round(sum(words.get(w, 0.0) for w in ws), 1) for ws in found]}
+
+    odds = map_rows(rows, add, "label int, z double").groupBy("z", "label").agg(F.count("*").alias("n"))
+    z, label, n = np.array([(r.z, r.label, r.n) for r in odds.collect()], float).T
     scale, base = fit_scale(z, label, n)
     return {w: scale * v for w, v in words.items()}, base
 

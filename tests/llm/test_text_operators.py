@@ -107,6 +107,15 @@ def test_disguised_words_are_read_and_scored(spark, odd):
     assert toxicity.score_toxicity(odd, model, evidence, base).count() == len(ODD) + 1
 
 
+def test_rare_and_short_words_tell(spark):
+    rows = [(i, "you nit go home" + " zorblat" * (i < 5), 1) for i in range(1000)]
+    rows += [(i, "a good day at home", 0) for i in range(1000, 2000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.character_model(labelled)
+    assert "nit" in toxicity.Reader(model).words("such utter n i t here")
+    assert toxicity.word_evidence(labelled, model)[0].keys() >= {"nit", "zorblat"}
+
+
 def test_fingerprints_follow_order(spark):
     words = [f"w{i}" for i in range(400)]
     shuffled = random.Random(3).sample(words, 400)
