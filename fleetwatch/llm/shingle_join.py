@@ -208,11 +208,11 @@ def _members(found: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
 
 def shared_shingles(sketches: DataFrame) -> DataFrame:
     """(shingle, n, set_key, meet) rows of the prefix shingles that several classes share; ``meet``
-    is the number of rows at the shingle."""
-    here = Window.partitionBy("shingle")
-    return (sketches.select(F.explode("prefix").alias("shingle"), F.col("n_shingles").alias("n"), "set_key")
-            .select("*", F.min("set_key").over(here).alias("low"), F.max("set_key").over(here).alias("high"), F.count("*").over(here).alias("meet"))
-            .where("low < high").drop("low", "high").distinct())
+    is the number of classes at the shingle. Rows with equal sets are one class, whose prefix is sent
+    once, however many copies there are."""
+    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("prefix").alias("prefix"), F.min("n_shingles").alias("n"))
+    return (classes.select(F.explode("prefix").alias("shingle"), "n", "set_key")
+            .withColumn("meet", F.count("*").over(Window.partitionBy("shingle"))).where("meet > 1"))
 
 
 def pair_small(shared: DataFrame, points: DataFrame, percent: int = PERCENT) -> DataFrame:

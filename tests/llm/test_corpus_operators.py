@@ -54,6 +54,12 @@ def test_groups_by_brute_force(spark, texts):
     assert shingle_join.group_documents(docs.limit(0)).count() == 0
 
 
+def test_copies_meet_as_one_class(spark):
+    rows = [(i, 7, [1, 2], 5) for i in range(100)] + [(100, 8, [2, 3], 5)]
+    sketches = spark.createDataFrame(rows, "doc_id long, set_key long, prefix array<long>, n_shingles long")
+    assert sorted((r.shingle, r.set_key, r.meet) for r in shingle_join.shared_shingles(sketches).collect()) == [(2, 7, 2), (2, 8, 2)]
+
+
 def test_short_set_leaves_long_ones_apart():
     rng = np.random.default_rng(3)
     draw = lambda n: rng.integers(-1 << 62, 1 << 62, n)
