@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,15 @@ def _struct(schema: str) -> StructType:
     return StructType([f for f in _parse_datatype_string(schema)])
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, for a binary column."""
+    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), dtype)
+
+
 def label_fold(doc_id, parts: int):
     """crc32 of the decimal id modulo ``parts``: which part of the labelled rows a document is in."""
     return F.crc32(F.encode(doc_id.cast("string"), "utf-8")) % parts
