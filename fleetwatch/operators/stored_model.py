@@ -37,7 +37,12 @@ def log_odds(terms: list[Row]) -> Column:
 
 def score_stored(rows: DataFrame, terms: list[Row]) -> DataFrame:
     """``rows`` with ``probability`` of the positive class and ``prediction`` (1 from 0.5 on)."""
-    scored = derive_features(rows).withColumn("probability", 1 / (1 + F.exp(-log_odds(terms))))
+    return score_odds(rows, log_odds(terms))
+
+
+def score_odds(rows: DataFrame, odds: Column) -> DataFrame:
+    """As ``score_stored``, for log-odds given as a column over ``rows`` with derived features."""
+    scored = derive_features(rows).withColumn("probability", 1 / (1 + F.exp(-odds)))
     return scored.select(*rows.columns, "probability", (F.col("probability") >= 0.5).cast("int").alias("prediction"))
 
 

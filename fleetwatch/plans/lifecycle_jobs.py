@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from ..contract import CENSUS
 from ..functions.columns import round6, utc_day
 from ..functions.ordered import exact_quantiles_wide, interval_lookup
 from ..operators import drift, metrics, model, perturb, registry, validate
-from ..operators.stored_model import load_terms, score_stored
-from ..session import read_table
+from ..operators.stored_model import score_odds
+from ..session import checkpoint_root, read_table
 from ..sources import logs as log_source
+from ..sources import model_registry
 from . import drift_jobs, model_jobs
 from .census_jobs import clean
 
@@ -109,83 +111,75 @@ EVIDENCE_SCHEMA = ("evidence_id long, model_name string, candidate_version int,
                    "training_seconds double, evaluated_at timestamp")
 
 
-def retrain_cycle(spark: SparkSession, root: str, model_name: str | None = None, force: bool = False,
-                  window_days: int = 7, seed: int = 42) -> DataFrame:
-    """On input drift (or ``force``): validate, fit a candidate, compare it with the incumbent
-    on the holdout, and gate it. Returns one outcome row; ``apply_outcome`` records it.
+OUTCOME_SCHEMA = ("model_name string, drift_detected boolean, forced boolean, drifted_features array<string>, "
+                  "candidate_version int, decision string, failed_criteria array<string>, error string, candidate_roc_auc double, "
+                  "incumbent_roc_auc double, delta double")
 
-    Drift is judged on the model's last ``window_days`` of traffic as one window. The
-    candidate uses the incumbent's estimator and hyper-parameters with a new seed, trained
-    on development rows that satisfy the contract.
-    """
-    model_name = model_name or model_jobs.busiest_served_model(spark, root)
+
+def recent_drift(spark: SparkSession, root: str, model_name: str, window_days: int) -> tuple[bool, list[str]]:
+    """Whether the model's last days of traffic, as one window, drifted from the development rows, and in what."""
     log = drift_jobs.traffic(spark, root).where(F.col("model_name") == model_name)
     last = log.agg(F.max("ts")).first()[0]
-    recent = log.where(F.col("ts") > F.lit(last) - F.expr(f"INTERVAL {int(window_days)} DAYS")).withColumn(
-        "window", F.lit("recent"))
-    rows = clean(spark, root)
-    dev = rows.where(F.col("source") == "development")
-    report = drift.drift_report(recent.select("window", *CENSUS.names), dev, ["window"]).first()
-    drifted = bool(report["drift_detected"]) if report else False
-    base = {"model_name": model_name, "drift_detected": drifted, "forced": force,
-            "drifted_features": list(report["drifted_features"]) if report else []}
-    versions = read_table(spark, root, "model_versions").where(F.col("model_name") == model_name)
-    base["candidate_version"] = (versions.agg(F.max("version")).first()[0] or 0) + 1
-
-    def outcome(decision: str, failed=(), error=None, aucs=None, delta=None) -> DataFrame:
-        aucs = aucs or {}
-        return spark.createDataFrame([{**base, "decision": decision, "failed_criteria": list(failed), "error": error,
-                                       "candidate_roc_auc": aucs.get("candidate"),
-                                       "incumbent_roc_auc": aucs.get("incumbent"), "delta": delta}], _OUTCOME_SCHEMA)
+    recent = log.where(F.col("ts") > F.lit(last) - F.expr(f"INTERVAL {int(window_days)} DAYS")).withColumn("window", F.lit("recent"))
+    report = drift.drift_report(recent.select("window", *CENSUS.names), drift_jobs.development_baseline(spark, root), ["window"]).first()
+    return (bool(report["drift_detected"]), list(report["drifted_features"])) if report else (False, [])
+
+
+def retrain_cycle(spark: SparkSession, root: str, model_name: str | None = None, force: bool = False, window_days: int = 7,
+                  seed: int = 42, registry_dir: str | None = None, gate_rules: dict | None = None) -> DataFrame:
+    """On input drift (or ``force``): validate, fit a candidate, compare it with the incumbent on the
+    holdout, and gate it. Returns one outcome row.
+
+    The candidate uses the incumbent's estimator and hyper-parameters with a new seed, trained on
+    development rows that satisfy the contract. Its run and version are added to the registry
+    folder whatever the gate says; the production alias moves only when the decision is ``promote``. A
+    fit that fails is recorded as a failed run and gives no version. The folder is a new one below
+    the session's checkpoint folder unless given.
+    """
+    model_name = model_name or model_jobs.busiest_served_model(spark, root)
+    registry_dir = registry_dir or f"{checkpoint_root(spark)}/registry-{uuid.uuid4().hex}"
+    drifted, features = recent_drift(spark, root, model_name, window_days)
+
+    def outcome(decision: str, **found) -> DataFrame:
+        row = {"model_name": model_name, "drift_detected": drifted, "forced": force, "drifted_features": features,
+               "decision": decision, "failed_criteria": [], **found}
+        return spark.createDataFrame([row], OUTCOME_SCHEMA)
 
     if not (drifted or force):
         return outcome("skipped")
-    inc = model_jobs._version_spec(spark, root, model_name, None)
-    estimator, hyper = (inc[1], inc[2]) if inc else (model.LOGISTIC, {})
-    train = dev.where(F.size(CENSUS.faults()) == 0).checkpoint()
+    incumbent = model_registry.production_version(spark, root, registry_dir, model_name)
+    estimator, hyper = (model.LOGISTIC, {}) if incumbent is None else model_jobs.training_recipe(
+        spark, root, registry_dir, model_name, incumbent)
+    rows = clean(spark, root)
+    train = rows.where((F.col("source") == "development") & (F.size(CENSUS.faults()) == 0)).checkpoint()
     errors = validate.validate_training_data(train).where(F.col("severity") == "error").count()
-    started = dt.datetime.now()
-    known = model.BOOSTED_PARAMS if estimator == model.BOOSTED else model.LOGISTIC_PARAMS
+    started = dt.datetime.now(dt.timezone.utc)
     try:
-        candidate = model.fit(estimator, train, seed=seed, params={k: float(v) for k, v in hyper.items() if k in known})
-    except (ValueError, PySparkException) as e:
-        return outcome("reject", ["retraining_failed"], str(e))
-    seconds = (dt.datetime.now() - started).total_seconds()
+        candidate = model.fit(estimator, train, seed=seed, params=hyper)
+    except (ValueError, PySparkException) as error:
+        model_registry.append_run(spark, registry_dir, {
+            "run_id": uuid.uuid4().hex, "model_name": model_name, "status": "FAILED", "started_at": started,
+            "ended_at": dt.datetime.now(dt.timezone.utc), "params": {"estimator": estimator, "seed": str(seed)}, "metrics": {},
+            "tags": {"triggered_by": "retrain-job"}})
+        return outcome("reject", failed_criteria=["retraining_failed"], error=str(error))
+    seconds = (dt.datetime.now(dt.timezone.utc) - started).total_seconds()
     holdout = model.complete_rows(rows.where(F.col("source") == "holdout"))
     scored = model.score(candidate, holdout, keep=("line_id", "label")).select(
         F.lit("candidate").alias("role"), "label", "probability")
-    terms = load_terms(read_table(spark, root, "model_store"), model_name, inc[0]) if inc else []
-    if terms:
-        scored = scored.unionByName(score_stored(holdout, terms).select(F.lit("incumbent").alias("role"), "label", "probability"))
-    aucs = {r["role"]: r["roc_auc"] for r in metrics.evaluate(scored.checkpoint(), ["role"]).collect()}
+    odds = None if incumbent is None else model_registry.served_odds(spark, root, registry_dir, model_name, incumbent)
+    if odds is not None:
+        scored = scored.unionByName(score_odds(holdout, odds).select(F.lit("incumbent").alias("role"), "label", "probability"))
+    found = {r["role"]: r for r in metrics.evaluate(scored.checkpoint(), ["role"]).collect()}
+    auc = {role: r["roc_auc"] for role, r in found.items()}
+    run_id, artifact = model_jobs.record_run(
+        train, candidate, registry_dir, model_name, estimator, seed, {**model.PARAMS[estimator], **hyper},
+        {f"test_{m}": found["candidate"][m] for m in registry.RUN_METRICS} if "candidate" in found else {}, started, "retrain-job")
+    version = model_registry.register_version(spark, root, registry_dir, model_name, run_id, estimator, artifact)
     # a candidate that has served nothing has no latency yet
-    evidence = spark.createDataFrame([(1, model_name, base["candidate_version"], "roc_auc", aucs.get("candidate"),
-                                       aucs.get("incumbent"), None, None, None, None, train.count(), errors, seconds,
-                                       dt.datetime.now(dt.timezone.utc))], EVIDENCE_SCHEMA)
-    gate = registry.promotion_gate(evidence).first()
-    return outcome(gate["decision"], gate["failed_criteria"], aucs=aucs, delta=gate["delta"])
-
-
-_OUTCOME_SCHEMA = ("model_name string, drift_detected boolean, forced boolean, drifted_features array<string>, "
-                   "candidate_version int, decision string, failed_criteria array<string>, error string, candidate_roc_auc double, "
-                   "incumbent_roc_auc double, delta double")
-
-
-def apply_outcome(outcome: DataFrame, moves: DataFrame, alias_log_dir: str, actor: str = "retrain-job") -> DataFrame:
-    """Append the alias moves of a promoted candidate: production to the new version and
-    previous to the old one, at the same instant, as one write."""
-    promoted = outcome.where(F.col("decision") == "promote")
-    cur = registry.alias_state(moves, moves.select("model_name", "version").where(F.lit(False))).where(
-        F.col("alias") == "production").select("model_name", F.col("version").alias("old"))
-    next_id = moves.agg(F.max("move_id")).first()[0] or 0
-    now = dt.datetime.now(dt.timezone.utc)
-    rows = promoted.join(cur, "model_name", "left").select(
-        "model_name", "old", F.col("candidate_version").alias("new"))
-    out = rows.select(F.lit(next_id + 1).alias("move_id"), "model_name", F.lit("production").alias("alias"),
-                      F.col("new").cast("int").alias("version"), F.lit("promote").alias("action"),
-                      F.lit(now).alias("moved_at"), F.lit(actor).alias("actor")).unionByName(
-        rows.select(F.lit(next_id + 2).alias("move_id"), "model_name", F.lit("previous").alias("alias"),
-                    F.col("old").cast("int").alias("version"), F.lit("promote").alias("action"),
-                    F.lit(now).alias("moved_at"), F.lit(actor).alias("actor")))
-    out.write.mode("append").parquet(alias_log_dir)
-    return out
+    evidence = spark.createDataFrame([(1, model_name, version, "roc_auc", auc.get("candidate"), auc.get("incumbent"), None, None,
+                                       None, None, train.count(), errors, seconds, dt.datetime.now(dt.timezone.utc))], EVIDENCE_SCHEMA)
+    gate = registry.promotion_gate(evidence, gate_rules).first()
+    if gate["decision"] == "promote":
+        model_registry.move_production(spark, root, registry_dir, model_name, version, "retrain-job")
+    return outcome(gate["decision"], candidate_version=version, failed_criteria=gate["failed_criteria"], delta=gate["delta"],
+                   candidate_roc_auc=auc.get("candidate"), incumbent_roc_auc=auc.get("incumbent"))
