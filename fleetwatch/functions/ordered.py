@@ -3,6 +3,7 @@
 A window partitioned only by a low-cardinality key (a feature, a class) would put a
 whole column on one task. ``running_totals`` splits each key into value-range buckets,
 sums the buckets, and adds the bucket offsets back, so every task holds one bucket.
+``last_start`` merges two tables in sorted order, slot by slot.
 ``interval_lookup`` is an equi-join on a coarse bucket followed by a range filter,
 which replaces a non-equi (as-of) join without pairing every point with every
 interval.
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SLOTS = 256
+
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
                    buckets: int | None = None, suffix: str = "_cum") -> DataFrame:
@@ -68,6 +71,34 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         *[F.col(f"_r.`{c}`").alias(c) for c in right.columns if c not in keys and c not in left.columns])
 
 
+def even_slot(position: Column, size: Column) -> Column:
+    """One of SLOTS consecutive stretches of the ranks 0..size-1; ranks beyond count with the last ones."""
+    return F.least(F.floor(position.cast("double") * SLOTS / F.greatest(size, F.lit(1))), F.lit(SLOTS - 1)).cast("int")
+
+
+def last_start(points: DataFrame, starts: DataFrame, keys: Sequence[str], point: str, start: str, slot: str) -> DataFrame:
+    """Each point with the columns of the last row of ``starts`` of the same keys whose ``start`` is not
+    beyond it, or nulls.
+
+    A merge in sorted order: both tables are cut into consecutive slots (the column ``slot``, 0 to
+    SLOTS - 1), each slot is read once in order, and the last row of the slots before is carried into
+    it. So a point never meets more than one row. ``starts`` is read twice and should be stored.
+    """
+    keys, found = list(keys), [c for c in starts.columns if c not in keys and c not in points.columns]
+    rows = starts.select(*keys, F.col(slot).alias("_slot"), F.col(start).alias("_at"), F.struct(*found).alias("_start"))
+    tops = rows.groupBy(*keys, "_slot").agg(F.max_by("_start", "_at").alias("_start"))
+    following = F.lead("_slot", 1, SLOTS - 1).over(Window.partitionBy(*keys).orderBy("_slot"))
+    carried = tops.select(*keys, "_start", F.col("_slot").alias("_from"), following.alias("_to")).where("_from < _to").select(
+        *keys, F.explode(F.sequence(F.col("_from") + 1, F.col("_to"))).alias("_slot"), F.lit(None).cast(starts.schema[start].dataType).alias("_at"), "_start")
+    asked = points.select(*keys, F.col(slot).alias("_slot"), F.col(point).alias("_at"), F.struct(*points.columns).alias("_point"))
+    both = asked.unionByName(rows.unionByName(carried), allowMissingColumns=True)
+    # the carried row comes first, and a start comes before a point at the same place
+    within = Window.partitionBy(*keys, "_slot").orderBy(F.col("_at").asc_nulls_first(), F.col("_point").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    return both.withColumn("_start", F.last("_start", ignorenulls=True).over(within)).where(F.col("_point").isNotNull()).select(
+        "_point.*", *[F.col("_start")[c].alias(c) for c in found])
+
+
 def interval_lookup(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,
                     lo: str, hi: str, width: Column | float, how: str = "inner",
                     hi_inclusive: bool = True) -> DataFrame:
@@ -107,17 +138,15 @@ def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tupl
     ``vc`` holds (keys..., value, count). For each (name, num, den) the quantile sits at
     0-based position h = (n - 1) * num / den of the sorted values; the position is
     computed in integer arithmetic and the two neighbouring order statistics are found
-    by a bucketed rank lookup, so no group is ever collected into one task.
+    by merging ranks in order, so no group is ever collected into one task.
     Returns (keys..., name, quantile, n).
     """
     keys = list(keys)
     base = vc.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_c"))
     n = base.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     ranked = running_totals(base, keys, "_v", ["_c"])
-    width = F.greatest(F.lit(1), F.ceil(F.col("_n") / 256)).cast("long")
-    spans = _join_null_safe(ranked, n, keys).select(
-        *keys, "_v", (F.col("_c_cum") - F.col("_c")).alias("_lo"), (F.col("_c_cum") - 1).alias("_hi"),
-        width.alias("_rw"))
+    first_rank = F.col("_c_cum") - F.col("_c")
+    spans = _join_null_safe(ranked, n, keys).select(*keys, "_v", first_rank.alias("_lo"), even_slot(first_rank, F.col("_n")).alias("_part")).checkpoint()
     fr = F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(a).alias("num"), F.lit(b).alias("den"))
                    for nm, a, b in fractions])
     pos = n.select(*keys, "_n", F.explode(fr).alias("f"))
@@ -135,8 +164,8 @@ def exact_quantiles(vc: DataFrame, keys: Sequence[str], fractions: Sequence[tupl
         F.struct(F.lit(0).alias("side"), F.col("_p0").alias("r")),
         F.struct(F.lit(1).alias("side"), F.least(F.col("_p0") + 1, F.col("_n") - 1).alias("r")))).alias("pt")).select(
         *keys, "_n", "_name", "_fn", "_den", F.col("pt.side").alias("_side"), F.col("pt.r").alias("_r"),
-        width.alias("_rw"))
-    found = interval_lookup(pts, spans, keys + ["_rw"], "_r", "_lo", "_hi", F.col("_rw"))
+        even_slot(F.col("pt.r"), F.col("_n")).alias("_part"))
+    found = last_start(pts, spans, keys, "_r", "_lo", "_part")
     q = found.groupBy(*keys, "_name").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("x0"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("x1"),

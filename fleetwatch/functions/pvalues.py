@@ -153,7 +153,7 @@ def _chi2_pvalue_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
 
 def ks_pvalue(statistic: Column, n_ref: Column, n_cur: Column) -> Column:
     """Two-sided KS p-value with N = round(n * m / (n + m)); null when a side is empty."""
-    n_eff = F.round(n_ref.cast("double") * n_cur / (n_ref + n_cur)).cast("long")
+    n_eff = F.round(n_ref.cast("double") * n_cur / F.greatest(n_ref + n_cur, F.lit(1))).cast("long")
     return F.when((n_ref > 0) & (n_cur > 0) & statistic.isNotNull(), _ks_pvalue_udf(statistic, n_eff))
 
 

@@ -20,13 +20,14 @@ Exactness without all-pairs joins:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..contract import CENSUS, ColumnRules
 from ..functions.columns import nan_to_null, pos_inf, psi_term, round6, severity
-from ..functions.ordered import interval_lookup, running_totals
+from ..functions.ordered import even_slot, last_start, running_totals
 from ..functions.pvalues import chi2_pvalue, ks_pvalue
 
 PSI_WARN = 0.1
@@ -60,6 +61,45 @@ def level_counts(df: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
         F.count(F.lit(1)).alias("count"))
 
 
+def count_table(df: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS) -> DataFrame:
+    """(keys..., feature, value, level, count): how often each feature has each number or level, with
+    one row for its nulls. One pass over ``df``; all drift statistics start from this table."""
+    keys = list(keys)
+    cells = [F.struct(F.lit(f).alias("feature"), nan_to_null(F.col(f).cast("double")).alias("value"), F.lit(None).cast("string").alias("level"))
+             for f in contract.numeric]
+    cells += [F.struct(F.lit(f).alias("feature"), F.lit(None).cast("double").alias("value"), F.col(f).cast("string").alias("level"))
+              for f in contract.categorical]
+    return df.select(*keys, F.explode(F.array(*cells)).alias("_c")).groupBy(
+        *keys, F.col("_c.feature").alias("feature"), F.col("_c.value").alias("value"), F.col("_c.level").alias("level")).agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def counted_rows(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys..., rows) behind a count table: every row is in the counts of each feature once."""
+    per = counts.groupBy(*keys, "feature").agg(F.sum("count").alias("rows"))
+    return per.groupBy(*keys).agg(F.max("rows").alias("rows"))
+
+
+class Baseline(NamedTuple):
+    """What training data looked like: its count table and the profile of its numbers."""
+
+    counts: DataFrame
+    profile: DataFrame
+
+
+def prepare_baseline(base: DataFrame, contract: ColumnRules = CENSUS) -> Baseline:
+    counts = count_table(base, [], contract).checkpoint()
+    return Baseline(counts, numeric_profile(_numbers(counts), ["feature"]).checkpoint())
+
+
+def _numbers(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("value").isNotNull()).drop("level")
+
+
+def _levels(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("level").isNotNull()).drop("value")
+
+
 def window_features(cur: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Every (window, feature) pair of windows with rows, with the window's row count."""
     return cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -84,9 +124,9 @@ def numeric_profile(base_vc: DataFrame, group: Sequence[str], n_bins: int = N_BI
         (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
         F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     ranked = running_totals(base_vc, group, "value", ["count"])
+    first_rank = F.col("count_cum") - F.col("count")
     spans = ranked.join(stats.select(*group, "n"), group).select(
-        *group, "value", (F.col("count_cum") - F.col("count")).alias("lo"), (F.col("count_cum") - 1).alias("hi"),
-        F.greatest(F.lit(1), F.ceil(F.col("n") / 256)).alias("_rw"))
+        *group, "value", first_rank.alias("lo"), even_slot(first_rank, F.col("n")).alias("slot")).checkpoint()
     pos = stats.select(*group, "n", F.explode(F.sequence(F.lit(0), F.lit(n_bins))).alias("i")).select(
         *group, "n", "i",
         F.floor((F.col("n") - 1) * F.col("i") / n_bins).alias("p0"),
@@ -95,8 +135,8 @@ def numeric_profile(base_vc: DataFrame, group: Sequence[str], n_bins: int = N_BI
         F.struct(F.lit(0).alias("side"), F.col("p0").alias("r")),
         F.struct(F.lit(1).alias("side"), F.least(F.col("p0") + 1, F.col("n") - 1).alias("r")))).alias("pt")).select(
         *group, "i", "frac_num", F.col("pt.side").alias("side"), F.col("pt.r").alias("r"),
-        F.greatest(F.lit(1), F.ceil(F.col("n") / 256)).alias("_rw"))
-    found = interval_lookup(points, spans.drop("n"), group + ["_rw"], "r", "lo", "hi", F.col("_rw"))
+        even_slot(F.col("pt.r"), F.col("n")).alias("slot"))
+    found = last_start(points, spans, group, "r", "lo", "slot")
     edges_long = found.groupBy(*group, "i").agg(
         F.max(F.when(F.col("side") == 0, F.col("value"))).alias("x0"),
         F.max(F.when(F.col("side") == 1, F.col("value"))).alias("x1"),
@@ -177,7 +217,7 @@ def _grid(base_vc: DataFrame, wvc: DataFrame, group: list[str]) -> DataFrame:
 
 def _ks_wasserstein(wvc: DataFrame, base_vc: DataFrame, prof: DataFrame, frame: DataFrame,
                     keys: list[str], group: list[str]) -> DataFrame:
-    grid = _grid(base_vc, wvc, group)
+    grid = _grid(base_vc, wvc, group).checkpoint()
     p = F.broadcast(prof.select(*group, "n", "mean", "vmax"))
     w = Window.partitionBy(*keys, "feature").orderBy("value")
     rows = wvc.join(grid, [*group, "value"]).join(p, group).select(
@@ -193,21 +233,21 @@ def _ks_wasserstein(wvc: DataFrame, base_vc: DataFrame, prof: DataFrame, frame:
         F.lead("I").over(w).alias("I_next"),
         (F.row_number().over(w) == 1).alias("is_first"),
     )
-    n, m, cum = F.col("n"), F.col("m"), F.col("cum")
+    # products of two counts pass 64 bits at some billion rows
+    n, m, cum = (F.col(c).cast("decimal(19,0)") for c in ("n", "m", "cum"))
     prev = cum - F.col("count")
-    ks_num = F.greatest(F.abs(F.col("b_le") * m - cum * n), F.abs(F.col("b_lt") * m - prev * n))
+    ks_num = F.greatest(F.abs(F.col("b_le") * m - cum * n), F.abs(F.col("b_lt") * m - prev * n)).cast("double")
     crossing = F.col("v_next").isNotNull() & (F.col("b_le") * m < cum * n) & (cum * n < F.col("b_lt_next") * m)
     rows = rows.withColumn("ks_num", ks_num).withColumn("crossing", crossing).withColumn(
-        "r", F.when(crossing, F.expr("(cum * n) div m"))).withColumn(
-        "_rw", F.greatest(F.lit(1), F.ceil(n / 256)).cast("long"))
+        "r", F.when(crossing, F.expr("CAST(cum AS DECIMAL(19,0)) * n div m")))
+    n, m, cum = F.col("n"), F.col("m"), F.col("cum")
     # Sign change inside a gap: the first baseline value whose running count exceeds G * n.
-    spans = grid.where(F.col("bcount") > 0).select(
-        *group, F.col("value").alias("c"), (F.col("bcount_cum") - F.col("bcount")).alias("lo"),
-        (F.col("bcount_cum") - 1).alias("hi"), F.col("bcount_cum").alias("c_le"), F.col("bsum_cum").alias("c_sum"))
-    spans = spans.join(p.select(*group, F.greatest(F.lit(1), F.ceil(F.col("n") / 256)).cast("long").alias("_rw")), group)
-    cross_rows = rows.where("crossing")
-    hits = interval_lookup(cross_rows.select(*keys, *[g for g in group if g not in keys], "value", "r", "_rw"),
-                           spans, [*group, "_rw"], "r", "lo", "hi", F.col("_rw"))
+    first_rank = F.col("bcount_cum") - F.col("bcount")
+    starts = grid.where(F.col("bcount") > 0).join(p.select(*group, "n"), group).select(
+        *group, F.col("value").alias("c"), first_rank.alias("lo"), F.col("bcount_cum").alias("c_le"), F.col("bsum_cum").alias("c_sum"),
+        even_slot(first_rank, n).alias("slot"))
+    hits = last_start(rows.where("crossing").select(*keys, *[g for g in group if g not in keys], "value", "r", even_slot(F.col("r"), n).alias("slot")),
+                      starts, group, "r", "lo", "slot")
     hits = hits.select(*keys, "feature", "value", "c", "c_le", "c_sum")
     rows = rows.join(hits, [*keys, "feature", "value"], "left")
     g = cum / m
@@ -243,13 +283,15 @@ def numeric_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str], num
                        base_keys: Sequence[str] = ()) -> DataFrame:
     """All numeric drift statistics per window and feature, unrounded (``*_raw``)."""
     keys, base_keys = list(keys), list(base_keys)
-    group = base_keys + ["feature"]
     # Value counts and the profile are small and feed several branches: materialise them
     # once in the checkpoint folder instead of recomputing them from raw rows per branch.
     wvc = numeric_value_counts(cur, keys, numeric).checkpoint()
     base_vc = numeric_value_counts(base, base_keys, numeric).checkpoint()
-    prof = numeric_profile(base_vc, group).checkpoint()
-    frame = window_features(cur, keys, numeric)
+    prof = numeric_profile(base_vc, base_keys + ["feature"]).checkpoint()
+    return _numeric_from_counts(wvc, base_vc, prof, window_features(cur, keys, numeric), keys, base_keys + ["feature"])
+
+
+def _numeric_from_counts(wvc: DataFrame, base_vc: DataFrame, prof: DataFrame, frame: DataFrame, keys: list[str], group: list[str]) -> DataFrame:
     psi = _psi_numeric(wvc, prof, frame, keys, group)
     ksw = _ks_wasserstein(wvc, base_vc, prof, frame, keys, group)
     kinds = F.broadcast(prof.select(*group, F.when(F.col("discrete"), "discrete").otherwise("quantile").alias("kind")))
@@ -281,6 +323,7 @@ def numeric_drift_from(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _chi_cell(r: Column, c: Column, n: Column, m: Column) -> Column:
+    r, c, n, m = (x.cast("double") for x in (r, c, n, m))
     t = r + c
     total = n + m
     er = n * t / total
@@ -292,9 +335,12 @@ def categorical_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str],
                            base_keys: Sequence[str] = ()) -> DataFrame:
     """PSI over the union of levels and the pooled chi-square test, per window and feature."""
     keys, base_keys = list(keys), list(base_keys)
-    group = base_keys + ["feature"]
-    wl = level_counts(cur, keys, categorical).withColumnRenamed("count", "c").checkpoint()
-    bl = level_counts(base, base_keys, categorical).withColumnRenamed("count", "r").checkpoint()
+    return _categorical_from_counts(level_counts(cur, keys, categorical).checkpoint(), level_counts(base, base_keys, categorical).checkpoint(),
+                                    window_features(cur, keys, categorical), keys, base_keys + ["feature"])
+
+
+def _categorical_from_counts(wl: DataFrame, bl: DataFrame, frame: DataFrame, keys: list[str], group: list[str]) -> DataFrame:
+    wl, bl = wl.withColumnRenamed("count", "c"), bl.withColumnRenamed("count", "r")
     bstats = bl.groupBy(*group).agg(
         F.count(F.lit(1)).alias("nB"), F.sum("r").alias("n_ref"))
     bl_n = bl.join(F.broadcast(bstats), group)
@@ -304,10 +350,10 @@ def categorical_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str],
     dist = bl.groupBy(*group, "r").agg(F.count(F.lit(1)).alias("k"))
     wd = Window.partitionBy(*group).orderBy(F.col("r").desc()).rowsBetween(Window.unboundedPreceding, 0)
     dist = dist.select(
-        *group, "r", F.sum("k").over(wd).alias("cnt_ge"), F.sum(F.col("k") * F.col("r")).over(wd).alias("sum_ge"),
+        *group, F.col("r").alias("hi"), F.sum("k").over(wd).alias("cnt_ge"), F.sum(F.col("k") * F.col("r")).over(wd).alias("sum_ge"),
         (F.coalesce(F.lag("r").over(Window.partitionBy(*group).orderBy("r")), F.lit(0)) + 1).alias("lo"))
-    dist = dist.join(F.broadcast(bstats.select(*group, F.greatest(F.lit(1), F.ceil(F.col("n_ref") / 64)).cast("long")
-                                               .alias("_rw"))), group)
+    dist = dist.join(F.broadcast(bstats.select(*group, "n_ref")), group).select(
+        *group, "hi", "cnt_ge", "sum_ge", "lo", even_slot(F.col("lo"), F.col("n_ref")).alias("slot"))
     mw = Window.partitionBy(*keys, "feature")
     j = wl.join(bl, [*group, "level"], "left").join(F.broadcast(bstats), group, "left").select(
         *keys, "feature", "level", "c", F.col("r").isNotNull().alias("inB"), F.coalesce("r", F.lit(0)).alias("r"),
@@ -315,7 +361,7 @@ def categorical_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str],
     n, m, r, c = F.col("n"), F.col("m"), F.col("r"), F.col("c")
     total = n + m
     small = F.least(n, m)
-    pooled = small * (r + c) < MIN_EXPECTED * total
+    pooled = small.cast("decimal(19,0)") * (r + c) < MIN_EXPECTED * total
     thr = F.ceil(MIN_EXPECTED * total / F.greatest(small, F.lit(1)))
     j = j.withColumn("thr", thr)
     agg = j.groupBy(*keys, "feature").agg(
@@ -329,14 +375,12 @@ def categorical_statistics(cur: DataFrame, base: DataFrame, keys: Sequence[str],
         F.sum(F.when(F.col("inB"), psi_term(F.lit(0.0), r / F.greatest(n, F.lit(1)))).otherwise(0.0)).alias("psi_WB0"),
         F.count_if(F.col("inB") & (r >= F.col("thr"))).alias("cntB_geR_W"),
         F.sum(F.when(F.col("inB") & (r >= F.col("thr")), r).otherwise(0)).alias("sumB_geR_W"))
-    pts = agg.select(*keys, "feature", "thr").join(
-        F.broadcast(bstats.select(*group, F.greatest(F.lit(1), F.ceil(F.col("n_ref") / 64)).cast("long").alias("_rw"))),
-        group)
-    look = interval_lookup(pts, dist.select(*group, "_rw", "lo", F.col("r").alias("hi"), "cnt_ge", "sum_ge"),
-                           [*group, "_rw"], "thr", "lo", "hi", F.col("_rw"), how="left")
-    look = look.select(*keys, "feature", F.coalesce("cnt_ge", F.lit(0)).alias("cnt_ge"),
-                       F.coalesce("sum_ge", F.lit(0)).alias("sum_ge"))
-    frame = window_features(cur, keys, categorical)
+    pts = agg.select(*keys, "feature", "thr").join(F.broadcast(bstats.select(*group, "n_ref")), group).select(
+        *keys, *[g for g in group if g not in keys], "thr", even_slot(F.col("thr"), F.col("n_ref")).alias("slot"))
+    look = last_start(pts, dist, group, "thr", "lo", "slot")
+    inside = F.col("thr") <= F.col("hi")
+    look = look.select(*keys, "feature", F.when(inside, F.col("cnt_ge")).otherwise(0).alias("cnt_ge"),
+                       F.when(inside, F.col("sum_ge")).otherwise(0).alias("sum_ge"))
     a = frame.join(agg, [*keys, "feature"], "left").join(look, [*keys, "feature"], "left").join(
         F.broadcast(bstats), group, "left")
     n_ = F.coalesce(F.col("n_ref"), F.lit(0))
@@ -419,13 +463,40 @@ def feature_rows(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract:
         cat.select(*keys, "feature", "kind", "psi", "statistic", "p_value", "drifted", "severity"))
 
 
+class Findings(NamedTuple):
+    """Drift of some windows: a row per window and feature, a row per schema failure, a verdict per window."""
+
+    features: DataFrame
+    failures: DataFrame
+    report: DataFrame
+
+
+def find_drift(counts: DataFrame, baseline: Baseline, keys: Sequence[str], contract: ColumnRules = CENSUS,
+               min_drifted_features: int = 1) -> Findings:
+    """Compare the windows of a count table with the baseline."""
+    keys = list(keys)
+    rows = counted_rows(counts, keys)
+    frame = lambda names: rows.select(*keys, "rows", F.explode(F.array(*map(F.lit, names))).alias("feature"))
+    num = numeric_drift_from(_numeric_from_counts(_numbers(counts), _numbers(baseline.counts), baseline.profile,
+                                                  frame(contract.numeric), keys, ["feature"]), keys)
+    cat = categorical_drift_from(_categorical_from_counts(_levels(counts), _levels(baseline.counts), frame(contract.categorical),
+                                                          keys, ["feature"]), keys)
+    columns = [*keys, "feature", "kind", "psi", "statistic", "p_value", "drifted", "severity"]
+    features = num.select(*columns).unionByName(cat.select(*columns)).checkpoint()
+    failures = counts.where("value is null and level is null").join(rows, keys).select(
+        *keys, "feature", F.lit("null_values").alias("failure"), round6(F.col("count") / F.col("rows")).alias("null_rate"),
+        (F.col("count") == F.col("rows")).alias("all_null"))
+    return Findings(features, failures, _verdicts(features, failures, rows, counted_rows(baseline.counts, []), keys, contract, min_drifted_features))
+
+
 def drift_report(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS,
-                 features: DataFrame | None = None, failures: DataFrame | None = None,
                  min_drifted_features: int = 1) -> DataFrame:
     """One input-drift verdict per window."""
-    keys = list(keys)
-    features = features if features is not None else feature_rows(cur, base, keys, contract)
-    failures = failures if failures is not None else schema_failures(cur, keys, contract.names)
+    return find_drift(count_table(cur, keys, contract).checkpoint(), prepare_baseline(base, contract), keys, contract, min_drifted_features).report
+
+
+def _verdicts(features: DataFrame, failures: DataFrame, windows: DataFrame, reference: DataFrame, keys: list[str],
+              contract: ColumnRules, min_drifted_features: int) -> DataFrame:
     order = F.create_map(*[x for i, f in enumerate(contract.names) for x in (F.lit(f), F.lit(i))])
     untested = failures.where("all_null").select(*keys, "feature")
     tested = features.join(untested, [*keys, "feature"], "left_anti").withColumn("_ord", order[F.col("feature")])
@@ -435,9 +506,8 @@ def drift_report(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract:
         F.sort_array(F.collect_list(F.when(F.col("drifted"), F.struct("_ord", "feature")))).alias("_d"),
         F.max("psi").alias("max_psi"), F.avg("psi").alias("mean_psi"))
     nfail = failures.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_schema_failures"))
-    windows = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("current_rows"))
-    ref_rows = base.groupBy().agg(F.count(F.lit(1)).alias("reference_rows"))
-    out = windows.join(per, keys, "left").join(nfail, keys, "left").join(
+    ref_rows = reference.select(F.coalesce("rows", F.lit(0)).alias("reference_rows"))
+    out = windows.withColumnRenamed("rows", "current_rows").join(per, keys, "left").join(nfail, keys, "left").join(
         F.broadcast(ref_rows.select("reference_rows", F.lit(1).alias("_one"))),
         F.lit(1) == F.col("_one"), "left")
     n_schema = F.coalesce("n_schema_failures", F.lit(0)).cast("int")

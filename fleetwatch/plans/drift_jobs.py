@@ -7,13 +7,15 @@ baseline is the development part of the ingested census files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contract import CENSUS
 from ..operators import drift
-from ..session import read_table
+from ..session import checkpoint_root, read_table
+from ..sources.commit_log import append_log, read_log
 from ..sources.census import clean_census
 from ..sources.logs import dedupe_prediction_log
 
@@ -100,11 +102,9 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drift_by_window(spark: SparkSession, root: str) -> DataFrame:
-    cur = _feature_windows(spark, root)
-    base = development_baseline(spark, root)
-    feats = drift.feature_rows(cur, base, WINDOW_KEYS)
-    fails = drift.schema_failures(cur, WINDOW_KEYS, CENSUS.names)
-    return drift.psi_matrix(feats, fails, WINDOW_KEYS)
+    found = drift.find_drift(drift.count_table(_feature_windows(spark, root), WINDOW_KEYS).checkpoint(),
+                             drift.prepare_baseline(development_baseline(spark, root)), WINDOW_KEYS)
+    return drift.psi_matrix(found.features, found.failures, WINDOW_KEYS)
 
 
 def score_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -118,14 +118,61 @@ def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     return score_windows(spark, root)
 
 
-def daily_drift_check(spark: SparkSession, root: str) -> DataFrame:
-    """Input and output verdict per model and day, one row per window of the input report."""
-    report = drift_report(spark, root)
-    output = score_windows(spark, root).select(*WINDOW_KEYS, F.col("drifted").alias("output_drift"))
-    j = report.join(output, WINDOW_KEYS, "left")
-    return j.select(*WINDOW_KEYS, "current_rows", "n_drifted", "drifted_features",
-                    F.col("drift_detected").alias("input_drift"), "output_drift",
-                    (F.col("drift_detected") | F.coalesce(F.col("output_drift"), F.lit(False))).alias("alert"))
+BASELINE_COUNTS = "feature string, value double, level string, count long"
+
+
+def stored_baseline(spark: SparkSession, root: str, folder: str) -> drift.Baseline:
+    """The baseline kept in ``folder``; the first job that needs it computes and stores it. New
+    training data needs a new folder."""
+    read = lambda: read_log(spark, f"{folder}/counts", BASELINE_COUNTS)
+    if read().isEmpty():
+        made = drift.prepare_baseline(development_baseline(spark, root))
+        key = F.lit("baseline").alias("log_key")
+        append_log(made.profile.select("*", key), f"{folder}/profile")
+        append_log(made.counts.select(*[F.col(c) for c in ("feature", "value", "level", "count")], key), f"{folder}/counts")
+    profile = "feature string, n long, mean double, vmin double, vmax double, edges array<double>, discrete boolean, " \
+              "kept array<double>, inner array<double>, n_bins int, ref_bins array<long>"
+    return drift.Baseline(read(), read_log(spark, f"{folder}/profile", profile))
+
+
+REPORTS = ("model_name string, day date, reference_rows long, current_rows long, n_features int, n_drifted int, "
+           "drifted_features array<string>, input_drift boolean, output_drift boolean, alert boolean, payload string")
+
+
+def report_windows(found: drift.Findings, output: DataFrame) -> DataFrame:
+    """One report for each window: the summary and, as JSON, everything that was found."""
+    listed = lambda df, name, columns: df.groupBy(*WINDOW_KEYS).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
+    features = listed(found.features, "features", ["feature", "kind", "psi", "statistic", "p_value", "drifted", "severity"])
+    failures = listed(found.failures, "schema_failures", ["feature", "failure", "null_rate"])
+    scores = output.select(*WINDOW_KEYS, F.struct(*[c for c in output.columns if c not in WINDOW_KEYS]).alias("output"))
+    joined = found.report.join(features, WINDOW_KEYS, "left").join(failures, WINDOW_KEYS, "left").join(scores, WINDOW_KEYS, "left")
+    drifted = F.col("output.drifted")
+    return joined.select(
+        *WINDOW_KEYS, "reference_rows", "current_rows", "n_features", "n_drifted", "drifted_features",
+        F.col("drift_detected").alias("input_drift"), drifted.alias("output_drift"),
+        (F.col("drift_detected") | F.coalesce(drifted, F.lit(False))).alias("alert"),
+        F.to_json(F.struct("features", F.coalesce("schema_failures", F.array()).alias("schema_failures"), "output")).alias("payload"))
+
+
+def stored_reports(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The latest report of each window."""
+    return read_log(spark, f"{report_dir}/reports", REPORTS, latest=True)
+
+
+def daily_drift_check(spark: SparkSession, root: str, report_dir: str | None = None, day: dt.date | None = None) -> DataFrame:
+    """Input and output verdict per model and day, one row per window with traffic.
+
+    Each window's report is added to ``report_dir``, where a later run of the same day replaces it;
+    the baseline is computed by the first run and kept there. ``day`` limits the run to one day. The
+    folder is a new one below the session's checkpoint folder unless given.
+    """
+    report_dir = report_dir or f"{checkpoint_root(spark)}/drift-{uuid.uuid4().hex}"
+    of_day = F.lit(True) if day is None else F.col("day") == F.lit(day)
+    counts = drift.count_table(_feature_windows(spark, root).where(of_day), WINDOW_KEYS).checkpoint()
+    found = drift.find_drift(counts, stored_baseline(spark, root, f"{report_dir}/baseline"), WINDOW_KEYS)
+    reports = report_windows(found, score_windows(spark, root).where(of_day)).withColumn("log_key", F.col("day").cast("string")).checkpoint()
+    append_log(reports, f"{report_dir}/reports", keys=None if day is None else spark.createDataFrame([(str(day),)], "log_key string"))
+    return reports.select(*WINDOW_KEYS, "current_rows", "n_drifted", "drifted_features", "input_drift", "output_drift", "alert")
 
 
 def detection_delay(spark: SparkSession, root: str) -> DataFrame:

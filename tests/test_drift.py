@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.operators import drift
 
@@ -163,3 +164,17 @@ def test_schema_failures_and_report(spark):
     assert got[("w2", "x")].all_null
     assert got[("w1", "gone")].failure == "missing_column"
     assert ("w1", "s") not in got
+
+
+def test_ten_billion_rows_in_a_level(spark):
+    cell = spark.range(1).select(drift._chi_cell(*(F.lit(x) for x in (6 * 10**9, 5 * 10**9, 10**10, 10**10))).alias("x")).first().x
+    assert cell == pytest.approx((0.5e9) ** 2 / 5.5e9 * 2)
+
+
+def test_many_distinct_scores(spark):
+    """Continuous scores: every value stands once, on either side."""
+    base = spark.range(200_000).select(F.rand(1).alias("score"))
+    cur = spark.range(100_000).select(F.lit("w").alias("w"), (F.rand(2) * 0.9 + 0.05).alias("score"))
+    row = drift.numeric_statistics(cur, base, ["w"], ["score"]).first()
+    psi, ks, w1 = brute_numeric(*(np.array([r.score for r in df.select("score").collect()]) for df in (base, cur)))
+    assert (row.psi_raw, row.ks_raw, row.w1_raw) == pytest.approx((psi, ks, w1), rel=1e-9)

@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetwatch.functions import ordered
 from fleetwatch.functions.ordered import earlier_maximum, exact_quantiles_wide, interval_lookup, running_totals
 
 
@@ -36,3 +37,16 @@ def test_earlier_maximum_crosses_slots(spark):
     df = spark.createDataFrame(list(enumerate(values)), "i long, v long")
     got = {r.i: r.before for r in earlier_maximum(df, F.floor(F.col("i") / 2), [F.col("i")], "v", "before").collect()}
     assert [got[i] for i in range(7)] == [None, 5, 5, 5, 9, 9, 9]
+
+
+def test_last_start_in_sorted_order(spark):
+    rng = np.random.default_rng(2)
+    starts = {g: np.unique(rng.integers(0, 3000, size)) for g, size in (("a", 900), ("b", 3), (None, 40))}
+    points = [(g, i, int(p)) for i, (g, p) in enumerate(zip(["a", "b", None, "c"] * 100, rng.integers(-5, 3100, 400)))]
+    part = lambda c: ordered.even_slot(F.col(c), F.lit(3000)).alias("part")
+    s = spark.createDataFrame([(g, int(x), f"at {x}") for g, xs in starts.items() for x in xs], "g string, start long, name string").select("*", part("start"))
+    p = spark.createDataFrame(points, "g string, id int, p long").select("*", part("p"))
+    got = {r.id: (r.start, r.name) for r in ordered.last_start(p, s, ["g"], "p", "start", "part").collect()}
+    for g, i, at in points:
+        before = [x for x in starts.get(g, []) if x <= at]
+        assert got[i] == ((before[-1], f"at {before[-1]}") if before else (None, None))
