@@ -96,6 +96,20 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str, bits: int = 1 << 23) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the table ``ids``, which may have any size.
+
+    Before the exact join, a bitmap of hashed ids drops most other rows where they are read, so
+    their texts are not exchanged. It has at most ``bits`` / 64 rows, whatever the number of ids.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    hashed = lambda df: df.withColumn("_word", F.floor(place / 64)).withColumn("_bit", F.expr("shiftleft(1L, CAST(_place % 64 AS INT))"))
+    bitmap = hashed(ids.select(key).withColumn("_place", place)).groupBy("_word").agg(F.bit_or("_bit").alias("_mask"))
+    likely = hashed(rows.withColumn("_place", place)).join(F.broadcast(bitmap), "_word").where(
+        F.col("_mask").bitwiseAND(F.col("_bit")) != 0).select(*rows.columns)
+    return likely.join(ids.select(key).hint("merge"), key, "left_semi")
+
+
 def join_hot(rows: DataFrame, small: DataFrame, key: str, spread: str, how: str = "inner", salts: int = 16) -> DataFrame:
     """Join ``rows``, where one ``key`` may hold a large share, with ``small``, where it is unique.
     Rows of a key are dealt over ``salts`` tasks by the column ``spread``; ``small`` goes to each."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .common import map_rows
+from .common import map_rows, rows_with_ids
 
 BUCKETS = 1 << 16
 THRESHOLD = -0.1
@@ -107,5 +107,5 @@ def judge_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRE
 def filter_by_ngram_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document; trusted text is what ``labels`` marks as good quality."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    trusted = rows_with_ids(docs.select("doc_id", "text"), labels.where("quality = 1"), "doc_id")
     return judge_documents(docs, log_ratios(count_ngrams(trusted), count_ngrams(docs)))

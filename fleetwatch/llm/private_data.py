@@ -182,13 +182,15 @@ def find_private_data(docs: DataFrame, **learning: float) -> DataFrame:
 
 
 def all_spans(with_learned: bool = True) -> Column:
-    """Spans of a row of ``find_private_data`` as (kind, s, e), by kind and then place."""
-    def named(spans: str, kind: str | None) -> Column:
-        return F.transform(spans, lambda m: F.struct(
-            (F.lit(kind) if kind else m["kind"]).alias("kind"), m["s"].alias("s"), m["e"].alias("e")))
-
-    kinds = [named(k, k) for k in KINDS] + ([named("learned", None)] if with_learned else [])
-    return F.concat(*kinds)
+    """Spans of a row of ``find_private_data`` as (kind, s, e), by kind and then place: the base
+    kinds in their order, each with the spans learned for it, then keys."""
+    as_span = lambda kind: lambda m: F.struct(kind(m).alias("kind"), m["s"].alias("s"), m["e"].alias("e"))
+    learned = lambda wanted: F.transform(F.filter("learned", lambda m: wanted(m["kind"])), as_span(lambda m: m["kind"]))
+    base = {k: F.transform(k, as_span(lambda m, k=k: F.lit(k))) for k in KINDS}
+    if not with_learned:
+        return F.concat(*base.values())
+    kinds = [F.array_sort(F.concat(spans, learned(lambda kind, k=k: kind == k))) for k, spans in base.items()]
+    return F.concat(*kinds, F.array_sort(learned(lambda kind: ~kind.isin(*KINDS))))
 
 
 def report_private_data(spark: SparkSession, root: str) -> DataFrame:

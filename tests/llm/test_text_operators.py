@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import mixing, ngram_ratio, private_data, quality_trees, toxicity
+from fleetwatch.llm import common, mixing, ngram_ratio, private_data, quality_trees, toxicity
 from fleetwatch.llm.bpe import ByteBpe, encode_documents
 from fleetwatch.llm.order_minhash import fingerprint, likeness
 
@@ -161,3 +161,20 @@ def test_rates_meet_targets(spark, odd):
     domains = mixing.fit_domains(spark.createDataFrame([], "doc_id long, text string, domain string"))
     assert domains.names == ["all"]
     assert mixing.repeat_documents(odd, domains).distinct().count() == odd.distinct().count()
+
+
+def test_learned_spans_stand_with_their_kind(spark):
+    spans = lambda *x: [{"s": s, "e": e, "v": ""} for s, e in x]
+    row = {"email": spans((73, 80)), "ip": [], "card": [], "phone": spans((44, 59)),
+           "learned": [{"s": 2, "e": 9, "kind": "key"}, {"s": 19, "e": 30, "kind": "ip"}, {"s": 1, "e": 8, "kind": "phone"}]}
+    kinds = ", ".join(f"{k} array<struct<s:int,e:int,v:string>>" for k in private_data.KINDS)
+    df = spark.createDataFrame([row], f"{kinds}, learned array<struct<s:int,e:int,kind:string>>")
+    got = [tuple(m) for m in df.select(private_data.all_spans().alias("x")).first().x]
+    assert got == [("email", 73, 80), ("ip", 19, 30), ("phone", 1, 8), ("phone", 44, 59), ("key", 2, 9)]
+
+
+def test_rows_with_ids_equals_a_semi_join(spark):
+    rows = spark.createDataFrame([(i if i % 50 else None, f"t{i}") for i in range(2000)] + [(7, "again")], "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 2500, 7), 7, None]], "doc_id long")
+    for bits in (64, 1 << 23):
+        assert sorted(common.rows_with_ids(rows, ids, "doc_id", bits).collect()) == sorted(rows.join(ids, "doc_id", "left_semi").collect())
