@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.drift import prepare_baseline
 from ..operators.registry import alias_state
 from ..session import checkpoint_root, read_stream, read_table
 from ..streaming import alerts, counters, drift_monitor, scoring
@@ -41,7 +42,7 @@ def request_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_stream(spark: SparkSession, root: str) -> DataFrame:
     base = _run_dir(spark, "drift-stream")
-    baseline = development_baseline(spark, root)
+    baseline = prepare_baseline(development_baseline(spark, root))
     _run(drift_monitor.drift_stream(read_stream(spark, root, "prediction_log"), baseline, f"{base}/out",
                                     f"{base}/chk"))
     drift_monitor.finish(spark, baseline, f"{base}/out")
