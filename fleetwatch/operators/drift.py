@@ -453,16 +453,6 @@ def schema_failures(cur: DataFrame, keys: Sequence[str], features: Sequence[str]
     return out
 
 
-def feature_rows(cur: DataFrame, base: DataFrame, keys: Sequence[str], contract: ColumnRules = CENSUS,
-                 base_keys: Sequence[str] = ()) -> DataFrame:
-    """Numeric and categorical verdict rows with a common schema."""
-    keys = list(keys)
-    num = numeric_drift_from(numeric_statistics(cur, base, keys, contract.numeric, base_keys), keys)
-    cat = categorical_drift_from(categorical_statistics(cur, base, keys, contract.categorical, base_keys), keys)
-    return num.select(*keys, "feature", "kind", "psi", "statistic", "p_value", "drifted", "severity").unionByName(
-        cat.select(*keys, "feature", "kind", "psi", "statistic", "p_value", "drifted", "severity"))
-
-
 class Findings(NamedTuple):
     """Drift of some windows: a row per window and feature, a row per schema failure, a verdict per window."""
 

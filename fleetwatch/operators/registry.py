@@ -7,8 +7,6 @@ never stored as mutable state: its target is the last move in the log.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
