@@ -4,12 +4,14 @@ The corpus is stored as a relation of occurrences, sorted by place. To find long
 relation is merge-joined with itself on adjacent places of the same piece of text, the joined
 groups are counted over the corpus, and only occurrences of frequent groups enter the next
 relation. A row of a stored relation holds a block of some million places, so a frequent
-phrase sends one count for each block through the shuffle and not one for each occurrence.
+phrase sends one count for each block through the shuffle and not one for each occurrence. Counts
+travel packed, by slices of all pairs, in a few bytes each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from ..session import read_table
 from .common import join_hot, materialize, pack, unpack
 
 BLOCK_PLACES = 4_000_000
+SLICE_PAIRS = 4_000_000  # pairs of all blocks that one task counts at a time, about
+LEAST_SLICES = 256
 OUTPUT_ROWS = 1 << 17  # of one Arrow batch
 BREAK = b"."  # ends a piece, so no word holds it
 TO_BREAK = bytes(BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
@@ -77,8 +81,8 @@ def number_words(docs: DataFrame) -> DataFrame:
             open_blocks.clear()
 
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or b"").lower().translate(TO_BREAK).replace(BREAK, b" . ").split()
+            for lang, text in zip(*batch.columns):  # one text at a time in Python's memory
+                lang, words = lang.as_py(), (text.as_py() or b"").lower().translate(TO_BREAK).replace(BREAK, b" . ").split()
                 if not words:
                     continue
                 numbers, parts = open_blocks.setdefault(lang, (WordNumbers(), []))
@@ -93,24 +97,77 @@ def number_words(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def adjacent(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge join of a block's sorted occurrences with those one place further on: where both
-    places hold a group, and the pair of group numbers as one number."""
+@dataclass
+class BlockPairs:
+    """The distinct pairs of adjacent groups in a block, ordered by slice, left id and right id."""
+
+    at: np.ndarray  # places where a pair starts
+    which: np.ndarray  # the pair there, by its position in the arrays below
+    slice: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    n: np.ndarray
+
+
+def join_adjacent(places: np.ndarray, ids: np.ndarray, slices: int) -> BlockPairs:
+    """Merge join of a block's sorted occurrences with those one place further on. A pair's slice,
+    one of ``slices``, is the same in every block."""
     at = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
-    return at, places[at].astype(np.int64) << 32 | places[at + 1]
+    pairs, which, n = np.unique(places[at].astype(np.int64) << 32 | places[at + 1], return_inverse=True, return_counts=True)
+    left, right = ids[(pairs >> 32) - 1], ids[(pairs & 0xFFFFFFFF) - 1]
+    mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ right.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    part = (mixed >> np.uint64(32)).astype(np.int64) % slices
+    order = np.lexsort((right, left, part))
+    position = np.empty(len(order), np.int64)
+    position[order] = np.arange(len(order))
+    return BlockPairs(at, position[which], part[order], left[order], right[order], n[order])
+
+
+def _pack_numbers(values: np.ndarray) -> bytes:
+    """Differences of neighbours, lowest bytes first and then the higher ones, which are mostly equal."""
+    return pack(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T)
+
 
+def _unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(unpack(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel())
 
-def count_pairs(relation: DataFrame) -> DataFrame:
-    """(block, ref, left, right, n): the distinct pairs of adjacent groups in each block."""
+
+def count_pairs(relation: DataFrame, slices: int) -> DataFrame:
+    """(slice, block, ref, left, right, n): the distinct pairs of adjacent groups in each block, one row
+    for each slice with packed ids and counts. Its first pair has the number ``ref``."""
 
     def work(block: int, places: bytes, ids: bytes) -> Iterator[dict]:
-        ids = unpack(ids, np.int64)
-        pairs, n = np.unique(adjacent(unpack(places, np.int32))[1], return_counts=True)
-        yield {"block": np.full(len(pairs), block), "ref": block + np.arange(len(pairs)),
-               "left": ids[(pairs >> 32) - 1], "right": ids[(pairs & 0xFFFFFFFF) - 1], "n": n}
+        found = join_adjacent(unpack(places, np.int32), unpack(ids, np.int64), slices)
+        starts = np.flatnonzero(np.diff(found.slice, prepend=-1))
+        packed = lambda values: [_pack_numbers(x) for x in np.split(values, starts[1:])] if len(starts) else []
+        yield {"slice": found.slice[starts], "block": np.full(len(starts), block), "ref": block + starts,
+               "left": packed(found.left), "right": packed(found.right), "n": packed(found.n)}
 
     return _map_blocks(relation.select("block", "places", "ids"), work,
-                       "block long, ref long, left long, right long, n long")
+                       "slice long, block long, ref long, left binary, right binary, n binary")
+
+
+def frequent_pairs(counts: DataFrame, least: int) -> DataFrame:
+    """As ``frequent_groups``, for the packed pairs of ``count_pairs``."""
+    schema = "block long, ref long, left long, right long, a long, id long"
+    out = to_arrow_schema(_parse_datatype_string(schema))
+
+    def count(table: pa.Table) -> pa.Table:
+        left, right, n = ([_unpack_numbers(x.as_py()) for x in table[c]] for c in ("left", "right", "n"))
+        sizes = [len(x) for x in n]
+        block = np.repeat(table["block"].to_numpy(), sizes)
+        ref = np.concatenate([first + np.arange(size) for first, size in zip(table["ref"].to_pylist(), sizes)])
+        left, right, n = map(np.concatenate, (left, right, n))
+        order = np.lexsort((right, left))
+        block, ref, left, right, n = (x[order] for x in (block, ref, left, right, n))
+        new = np.ones(len(n), bool)
+        new[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+        total, lowest = np.add.reduceat(n, starts)[group], np.minimum.reduceat(ref, starts)[group]
+        kept = total >= least
+        return pa.table([pa.array(x[kept]) for x in (block, ref, left, right, total, lowest)], schema=out)
+
+    return materialize(counts.groupBy("slice").applyInArrow(count, schema), "frequent-groups")
 
 
 def frequent_groups(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
@@ -121,28 +178,28 @@ def frequent_groups(counts: DataFrame, keys: list[str], least: int) -> DataFrame
                        .where(F.col("a") >= least), "frequent-groups")
 
 
-def keep_frequent(relation: DataFrame, frequent: DataFrame, joined: bool) -> DataFrame:
+def keep_frequent(relation: DataFrame, frequent: DataFrame, slices: int = 0) -> DataFrame:
     """The next relation (block, places, ids): occurrences of frequent groups only. ``ids`` has the
-    id behind each number in ``places``. With ``joined``, groups are pairs of adjacent ones."""
+    id behind each number in ``places``. With ``slices``, groups are pairs of adjacent ones."""
 
-    def work(block: int, places: bytes, kept: list[dict]) -> Iterator[dict]:
+    def work(block: int, places: bytes, ids: bytes | None, kept: list[dict]) -> Iterator[dict]:
         places = unpack(places, np.int32)
-        number = np.array([x["number"] for x in kept], np.int64)
-        if joined:
-            at, pairs = adjacent(places)
-            distinct, which = np.unique(pairs, return_inverse=True)
+        if slices:
+            pairs = join_adjacent(places, unpack(ids, np.int64), slices)
+            at, which, size = pairs.at, pairs.which, len(pairs.n)
         else:
             at = np.flatnonzero(places)
-            which = places[at] - 1
-        renumbered = np.zeros(len(distinct) if joined else int(places.max()), np.int32)
-        renumbered[number] = np.arange(1, len(number) + 1)
+            which, size = places[at] - 1, int(places.max())
+        renumbered = np.zeros(size, np.int32)
+        renumbered[np.array([x["number"] for x in kept], np.int64)] = np.arange(1, len(kept) + 1)
         out = np.zeros(len(places), np.int32)
         out[at] = renumbered[which]
         yield {"block": [block], "places": [pack(out)], "ids": [pack(np.array([x["id"] for x in kept], np.int64))]}
 
     kept = frequent.groupBy("block").agg(F.collect_list(F.struct((F.col("ref") - F.col("block")).alias("number"), "id")).alias("kept"))
+    ids = F.col("ids") if slices else F.lit(None).cast("binary").alias("ids")
     # blocks are large, so neither side is ever sent to all executors
-    return materialize(_map_blocks(relation.select("block", "places").join(kept.hint("merge"), "block").select("block", "places", "kept"),
+    return materialize(_map_blocks(relation.select("block", "places", ids).join(kept.hint("merge"), "block").select("block", "places", "ids", "kept"),
                                    work, "block long, places binary, ids binary"), "occurrences")
 
 
@@ -166,9 +223,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     frequent = frequent_groups(words, ["lang", "phrase"], least)
     levels = [frequent.where("ref = id").select("id", "lang", "phrase", "a", F.array("a").alias("heads"), F.array("a").alias("tails"))]
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    # a slice of all pairs is counted at once, so their number grows with the words
+    slices = LEAST_SLICES + (relation.agg(F.sum("n_words")).head()[0] or 0) // SLICE_PAIRS
     for length in range(2, longest + 1):
-        relation = keep_frequent(relation, frequent, joined=length > 2)
-        frequent = frequent_groups(count_pairs(relation), ["left", "right"], least)
+        relation = keep_frequent(relation, frequent, slices if length > 2 else 0)
+        frequent = frequent_pairs(count_pairs(relation, slices), least)
         levels.append(_longer_phrases(frequent, levels[-1]))
     return levels, totals
 
