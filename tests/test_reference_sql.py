@@ -12,6 +12,7 @@ import pytest
 
 from fleetwatch.plans import census_jobs as C
 from fleetwatch.plans import drift_jobs as D
+from fleetwatch.plans import model_watch as W
 from fleetwatch.plans import monitoring_jobs as M
 
 CASES = [
@@ -41,6 +42,8 @@ CASES = [
     ("promotion_gate", M.promotion_gate, M.PROMOTION_GATE_SQL, ["evidence_id"]),
     ("alias_state", M.alias_state, M.ALIAS_STATE_SQL, ["model_name", "alias"]),
     ("production_timeline", M.production_timeline, M.PRODUCTION_TIMELINE_SQL, ["move_id"]),
+    ("promotion_audit", W.promotion_audit, W.PROMOTION_AUDIT_SQL, ["move_id"]),
+    ("model_reloads", W.model_reloads, W.MODEL_RELOADS_SQL, ["move_id"]),
     ("best_run", M.best_run, M.BEST_RUN_SQL, ["model_name"]),
     ("band_feature", M.band_feature, M.BAND_FEATURE_SQL, ["id"]),
     ("detection_delay", D.detection_delay, D.DETECTION_DELAY_SQL, ["scenario"]),
