@@ -70,6 +70,24 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), dtype)
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, packed: lowest bytes first and then the higher ones, which are mostly equal."""
+    return pack(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(unpack(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """As ``pack_numbers``, by differences of neighbours: smaller where values are mostly in order."""
+    return pack_numbers(np.diff(values.astype(np.int64), prepend=np.int64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack_numbers(packed))
+
+
 def label_fold(doc_id, parts: int):
     """crc32 of the decimal id modulo ``parts``: which part of the labelled rows a document is in."""
     return F.crc32(F.encode(doc_id.cast("string"), "utf-8")) % parts

@@ -13,7 +13,9 @@ other documents, too, and which runs stand as a whole in a smaller one. The seco
 finds the smallest document of each single string, for runs that are still open: their name
 is shared, and no smaller document has all of them. Of a passage with many copies, only the
 first copy and the edges of the others get that far. Texts are dealt out in units of a few
-megabytes; one exchange of them serves all steps.
+megabytes; one exchange of them serves all steps. A unit sends each name once, with the smallest
+of its documents that has it, so a name costs at most one entry for each unit however many copies
+there are.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
+from .common import pack_numbers, pack_sorted, unpack_numbers, unpack_sorted
 
 LENGTH = 50  # bytes of a string whose repetition counts
 GRAM = 24  # bytes of the strings that stand for it
 UNIT_BYTES = 4 << 20  # text handled at once
 NO_ID = np.iinfo(np.int64).max  # rows without an id come after all others
-SENT = "part long, unit int, docs binary, counts binary, names binary"
+SENT = "part long, unit int, ids binary, lowest binary, names binary"
 TOLD = "unit int, part long, flags binary"
 
 
@@ -107,36 +110,51 @@ def _table(schema: list[tuple[str, pa.DataType]], rows: list[tuple]) -> pa.Table
     return pa.table([pa.array(c, kind) for c, (_, kind) in zip(columns, schema)], names=[n for n, _ in schema])
 
 
-SENT_COLUMNS = [("part", pa.int64()), ("unit", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("names", pa.binary())]
+SENT_COLUMNS = [("part", pa.int64()), ("unit", pa.int32()), ("ids", pa.binary()), ("lowest", pa.binary()), ("names", pa.binary())]
 TOLD_COLUMNS = [("unit", pa.int32()), ("part", pa.int64()), ("flags", pa.binary())]
 RESULT_COLUMNS = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
 
 
-def _by_part(unit: Unit, names: np.ndarray, docs: np.ndarray, bits: int, base: int) -> list[tuple]:
-    """Rows that carry ``names`` and their documents to the parts that compare them."""
-    part = (names >> np.uint64(64 - bits)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+class Distinct:
+    """The distinct ``names`` of a unit in order, each with the smallest id among its documents.
+    ``docs`` has the document of each name, in ascending order."""
+
+    def __init__(self, unit: Unit, names: np.ndarray, docs: np.ndarray):
+        self.names, first, self.index = np.unique(names, return_index=True, return_inverse=True)
+        ids = unit.ids[docs]
+        self.lowest = ids[first]
+        self.later = ids > self.lowest[self.index]  # a smaller document of the unit has the name
+
+    def in_smaller(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Which of the names given stand in a smaller document, here or as other units say of ``self.names``."""
+        return self.later | elsewhere[self.index]
+
+
+def _cuts(names: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """Each part that some of the sorted ``names`` belong to, with the range of these."""
+    at = np.searchsorted(names >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
+    return [(p, at[p], at[p + 1]) for p in np.flatnonzero(np.diff(at)).tolist()]
+
+
+def _short_rows(unit: Unit, names: np.ndarray, bits: int) -> list[tuple]:
+    """Rows that carry 32 bits of each of the sorted ``names``, after those of its part: enough to rule names out."""
+    short = (names >> np.uint64(32 - bits)).astype(np.uint32)
+    return [(p, unit.number, None, None, pack_sorted(short[a:b])) for p, a, b in _cuts(names, bits)]
+
+
+def _whole_rows(unit: Unit, found: Distinct, bits: int) -> list[tuple]:
+    """Rows that carry whole names and their smallest documents to the parts that compare them."""
     out = []
-    for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a < b:
-            mine = order[a:b]
-            starts = _runs(docs[mine], docs[mine])
-            out.append((base + p, unit.number, unit.ids[docs[mine[starts]]].tobytes(),
-                        np.diff(np.r_[starts, b - a]).astype(np.int32).tobytes(), names[mine].tobytes()))
+    for p, a, b in _cuts(found.names, bits):
+        ids, lowest = np.unique(found.lowest[a:b], return_inverse=True)
+        out.append(((1 << bits) + p, unit.number, pack_sorted(ids), pack_numbers(lowest), pack_sorted(found.names[a:b])))
     return out
 
 
 def _answers(told: dict[int, bytes], names: np.ndarray, bits: int, base: int) -> np.ndarray:
-    """What the parts said of each of ``names``, in the order of ``names``."""
-    part = (names >> np.uint64(64 - bits)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
-    out = np.zeros(len(names), bool)
-    for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a < b:
-            out[order[a:b]] = np.unpackbits(np.frombuffer(told[base + p], np.uint8), count=b - a)
-    return out
+    """What the parts said of each of the sorted ``names``."""
+    return np.concatenate([np.zeros(0, bool)] + [
+        np.unpackbits(np.frombuffer(told[base + p], np.uint8), count=b - a).astype(bool) for p, a, b in _cuts(names, bits)])
 
 
 def _compare(rows: pa.Table) -> pa.Table:
@@ -145,22 +163,19 @@ def _compare(rows: pa.Table) -> pa.Table:
     part, units = rows["part"][0].as_py(), rows["unit"].to_pylist()
     if part < 0:
         return _table(TOLD_COLUMNS, [(units[0], part, rows["names"][0].as_py())])
-    if rows["docs"][0].as_py() is None:
-        lists = [np.frombuffer(x, np.uint32) for x in rows["names"].to_pylist()]
-        names, docs = np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    else:
-        lists = [np.frombuffer(x, np.uint64) for x in rows["names"].to_pylist()]
-        names, docs = np.concatenate(lists), np.concatenate([
-            np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.int32)) for d, c in zip(rows["docs"].to_pylist(), rows["counts"].to_pylist())])
+    lists = [unpack_sorted(x) for x in rows["names"].to_pylist()]
+    names, short = np.concatenate(lists), rows["ids"][0].as_py() is None
+    holder = np.repeat(np.arange(len(lists)), [len(x) for x in lists]) if short else np.concatenate([
+        unpack_sorted(i)[unpack_numbers(x)] for i, x in zip(rows["ids"].to_pylist(), rows["lowest"].to_pylist())])
     order = np.argsort(names, kind="stable")
     starts = np.flatnonzero(np.r_[True, np.diff(names[order]) != 0])
     size = np.diff(np.r_[starts, len(order)])
-    first = np.repeat(np.minimum.reduceat(docs[order], starts), size)
+    first = np.repeat(np.minimum.reduceat(holder[order], starts), size)
     yes = np.empty(len(order), bool)
-    if names.dtype == np.uint32:
-        yes[order] = first != np.repeat(np.maximum.reduceat(docs[order], starts), size)
+    if short:
+        yes[order] = first != np.repeat(np.maximum.reduceat(holder[order], starts), size)
     else:
-        yes[order] = docs[order] > first
+        yes[order] = holder[order] > first
     ends = np.cumsum([len(x) for x in lists])
     return _table(TOLD_COLUMNS, [(u, part, np.packbits(yes[e - len(x):e]).tobytes()) for u, e, x in zip(units, ends, lists)])
 
@@ -182,10 +197,10 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     runs_base = 1 << bits
 
-    def run_names(unit: Unit, whole: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def run_names(unit: Unit, whole: np.ndarray, starts: np.ndarray) -> Distinct:
         # a run has at most LENGTH places, so its first and last string hold all of its bytes
         last = np.r_[starts[1:], len(unit.at)] - 1
-        return refine(whole[unit.at[starts]] + (last - starts).astype(np.uint64), whole[unit.at[last]], 0)
+        return Distinct(unit, refine(whole[unit.at[starts]] + (last - starts).astype(np.uint64), whole[unit.at[last]], 0), unit.doc[starts])
 
     def send_runs(rows: pa.Table) -> pa.Table:
         unit = Unit(rows)
@@ -193,10 +208,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
             return _table(SENT_COLUMNS, [])
         gram, whole = unit.names()
         starts, names, _, _ = _distinct_grams(unit, gram)
-        cuts = np.searchsorted(names >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
-        short = (names >> np.uint64(32 - bits)).astype(np.uint32)  # 32 bits after the part's own suffice to rule names out
-        return _table(SENT_COLUMNS, [(p, unit.number, None, None, short[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                      + _by_part(unit, run_names(unit, whole, starts), unit.doc[starts], bits, runs_base))
+        return _table(SENT_COLUMNS, _short_rows(unit, names, bits) + _whole_rows(unit, run_names(unit, whole, starts), bits))
 
     def send_strings(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not rows.num_rows or not len((unit := Unit(rows)).at):
@@ -205,14 +217,15 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
         gram, whole = unit.names()
         starts, names, index, shared = _distinct_grams(unit, gram)
         shared |= _answers(told, names, bits, 0)
-        covered = _answers(told, run_names(unit, whole, starts), bits, runs_base)
+        runs = run_names(unit, whole, starts)
+        covered = runs.in_smaller(_answers(told, runs.names, bits, runs_base))
         size = np.diff(np.r_[starts, len(unit.at)])
         places = np.flatnonzero(np.repeat(shared[index] & ~covered, size))
         open_places = np.zeros(len(unit.at), bool)
         open_places[places] = True
         notes = np.packbits(np.repeat(covered, size)).tobytes() + np.packbits(open_places).tobytes()
         return _table(SENT_COLUMNS, [(-1 - unit.number, unit.number, None, None, notes)]
-                      + _by_part(unit, whole[unit.at[places]], unit.doc[places], bits, runs_base))
+                      + _whole_rows(unit, Distinct(unit, whole[unit.at[places]], unit.doc[places]), bits))
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
         unit = Unit(rows)
@@ -223,7 +236,8 @@ def remove_repeated(docs: DataFrame, with_text: bool = False) -> DataFrame:
                                     for x in np.frombuffer(told[-1 - unit.number], np.uint8).reshape(2, -1))
             places = np.flatnonzero(open_places)
             if len(places):
-                covered[places] = _answers(told, unit.names()[1][unit.at[places]], bits, runs_base)
+                strings = Distinct(unit, unit.names()[1][unit.at[places]], unit.doc[places])
+                covered[places] = strings.in_smaller(_answers(told, strings.names, bits, runs_base))
             begin = unit.at[covered]
             change[begin] += 1
             change[begin + LENGTH] -= 1
