@@ -59,10 +59,12 @@ class Unit:
     def names(self) -> tuple[np.ndarray, np.ndarray]:
         """Bucket names of GRAM and of LENGTH bytes at each position of the unit."""
         name = np.frombuffer(b"".join(self.texts), np.uint8).astype(np.uint64) + np.uint64(1)
-        known = {1: name}
-        for n in (1, 2, 4, 8, 16):
-            known[2 * n] = refine(known[n], known[n], n)
-        return refine(known[16], known[8], 16), refine(known[32], known[32], LENGTH - 32)
+        for n in (1, 2, 4):
+            name = refine(name, name, n)
+        longer = refine(name, name, 8)
+        gram = refine(longer, name, 16)
+        name = refine(longer, longer, 16)
+        return gram, refine(name, name, LENGTH - 32)
 
     def smallest_grams(self, gram: np.ndarray) -> np.ndarray:
         """The smallest GRAM name inside the string at each place: minima over 1, 2, 4 ... 16
