@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
 from ..session import read_table
-from .common import join_hot, materialize, pack, unpack
+from .common import join_hot, materialize, pack, pack_sorted, unpack, unpack_sorted
 
 BLOCK_PLACES = 4_000_000
 SLICE_PAIRS = 4_000_000  # pairs of all blocks that one task counts at a time, about
@@ -123,15 +123,6 @@ def join_adjacent(places: np.ndarray, ids: np.ndarray, slices: int) -> BlockPair
     return BlockPairs(at, position[which], part[order], left[order], right[order], n[order])
 
 
-def _pack_numbers(values: np.ndarray) -> bytes:
-    """Differences of neighbours, lowest bytes first and then the higher ones, which are mostly equal."""
-    return pack(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T)
-
-
-def _unpack_numbers(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(unpack(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel())
-
-
 def count_pairs(relation: DataFrame, slices: int) -> DataFrame:
     """(slice, block, ref, left, right, n): the distinct pairs of adjacent groups in each block, one row
     for each slice with packed ids and counts. Its first pair has the number ``ref``."""
@@ -139,7 +130,7 @@ def count_pairs(relation: DataFrame, slices: int) -> DataFrame:
     def work(block: int, places: bytes, ids: bytes) -> Iterator[dict]:
         found = join_adjacent(unpack(places, np.int32), unpack(ids, np.int64), slices)
         starts = np.flatnonzero(np.diff(found.slice, prepend=-1))
-        packed = lambda values: [_pack_numbers(x) for x in np.split(values, starts[1:])] if len(starts) else []
+        packed = lambda values: [pack_sorted(x) for x in np.split(values, starts[1:])] if len(starts) else []
         yield {"slice": found.slice[starts], "block": np.full(len(starts), block), "ref": block + starts,
                "left": packed(found.left), "right": packed(found.right), "n": packed(found.n)}
 
@@ -148,24 +139,38 @@ def count_pairs(relation: DataFrame, slices: int) -> DataFrame:
 
 
 def frequent_pairs(counts: DataFrame, least: int) -> DataFrame:
-    """As ``frequent_groups``, for the packed pairs of ``count_pairs``."""
-    schema = "block long, ref long, left long, right long, a long, id long"
+    """The pairs of ``count_pairs`` that are frequent over all blocks. For each slice, one row holds its
+    ``pairs`` with their total ``a`` and their ``id``, the smallest ``ref`` of the pair, which no other
+    has. One row for each ``block`` says which ``ids`` the pairs with the ``numbers`` there have."""
+    schema = "block long, numbers array<long>, ids array<long>, pairs array<struct<id: long, left: long, right: long, a: long>>"
     out = to_arrow_schema(_parse_datatype_string(schema))
 
     def count(table: pa.Table) -> pa.Table:
-        left, right, n = ([_unpack_numbers(x.as_py()) for x in table[c]] for c in ("left", "right", "n"))
+        left, right, n = ([unpack_sorted(x.as_py()) for x in table[c]] for c in ("left", "right", "n"))
         sizes = [len(x) for x in n]
         block = np.repeat(table["block"].to_numpy(), sizes)
         ref = np.concatenate([first + np.arange(size) for first, size in zip(table["ref"].to_pylist(), sizes)])
         left, right, n = map(np.concatenate, (left, right, n))
         order = np.lexsort((right, left))
-        block, ref, left, right, n = (x[order] for x in (block, ref, left, right, n))
         new = np.ones(len(n), bool)
-        new[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+        new[1:] = (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0)
         starts, group = np.flatnonzero(new), np.cumsum(new) - 1
-        total, lowest = np.add.reduceat(n, starts)[group], np.minimum.reduceat(ref, starts)[group]
-        kept = total >= least
-        return pa.table([pa.array(x[kept]) for x in (block, ref, left, right, total, lowest)], schema=out)
+        total, lowest = np.add.reduceat(n[order], starts), np.minimum.reduceat(ref[order], starts)
+        found = np.flatnonzero(total >= least)
+        if not len(found):
+            return out.empty_table()
+        pairs = pa.StructArray.from_arrays([pa.array(x) for x in (
+            lowest[found], left[order][starts[found]], right[order][starts[found]], total[found])], fields=list(out.field("pairs").type.value_type))
+        group_of = np.empty(len(n), np.int64)
+        group_of[order] = group
+        kept = np.flatnonzero(total[group_of] >= least)
+        kept = kept[np.argsort(block[kept], kind="stable")]
+        cuts = np.flatnonzero(np.diff(block[kept], prepend=-1))
+        lists = lambda values: pa.ListArray.from_arrays(pa.array([*cuts, len(kept)], pa.int32()), pa.array(values))
+        of_blocks = {"block": pa.array(block[kept][cuts]), "numbers": lists(ref[kept] - block[kept]), "ids": lists(lowest[group_of[kept]])}
+        of_slice = {"pairs": pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pairs)}
+        return pa.concat_tables([pa.table([rows[f.name].cast(f.type) if f.name in rows else pa.nulls(size, f.type) for f in out], schema=out)
+                                 for rows, size in ((of_blocks, len(cuts)), (of_slice, 1))])
 
     return materialize(counts.groupBy("slice").applyInArrow(count, schema), "frequent-groups")
 
@@ -179,7 +184,8 @@ def frequent_groups(counts: DataFrame, keys: list[str], least: int) -> DataFrame
 
 
 def keep_frequent(relation: DataFrame, frequent: DataFrame, slices: int = 0) -> DataFrame:
-    """The next relation (block, places, ids): occurrences of frequent groups only. ``ids`` has the
+    """The next relation (block, places, ids): occurrences of frequent groups only. ``frequent`` lists their
+    ``numbers`` within a ``block`` and their ``ids``, in any number of rows. In the result, ``ids`` has the
     id behind each number in ``places``. With ``slices``, groups are pairs of adjacent ones."""
 
     def work(block: int, places: bytes, ids: bytes | None, kept: list[dict]) -> Iterator[dict]:
@@ -191,12 +197,13 @@ def keep_frequent(relation: DataFrame, frequent: DataFrame, slices: int = 0) ->
             at = np.flatnonzero(places)
             which, size = places[at] - 1, int(places.max())
         renumbered = np.zeros(size, np.int32)
-        renumbered[np.array([x["number"] for x in kept], np.int64)] = np.arange(1, len(kept) + 1)
+        numbers, ids = (np.concatenate([np.array(x[c], np.int64) for x in kept]) for c in ("numbers", "ids"))
+        renumbered[numbers] = np.arange(1, len(numbers) + 1)
         out = np.zeros(len(places), np.int32)
         out[at] = renumbered[which]
-        yield {"block": [block], "places": [pack(out)], "ids": [pack(np.array([x["id"] for x in kept], np.int64))]}
+        yield {"block": [block], "places": [pack(out)], "ids": [pack(ids)]}
 
-    kept = frequent.groupBy("block").agg(F.collect_list(F.struct((F.col("ref") - F.col("block")).alias("number"), "id")).alias("kept"))
+    kept = frequent.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("numbers", "ids")).alias("kept"))
     ids = F.col("ids") if slices else F.lit(None).cast("binary").alias("ids")
     # blocks are large, so neither side is ever sent to all executors
     return materialize(_map_blocks(relation.select("block", "places", ids).join(kept.hint("merge"), "block").select("block", "places", "ids", "kept"),
@@ -208,7 +215,7 @@ def _longer_phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     beginnings (``heads``) and ends (``tails``) occurs, by their number of words."""
     first = shorter.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("_first"), "heads")
     last = shorter.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("_last"), "tails")
-    pairs = join_hot(join_hot(frequent.where("ref = id"), first, "left", "id"), last, "right", "id")
+    pairs = join_hot(join_hot(frequent.select(F.inline("pairs")), first, "left", "id"), last, "right", "id")
     return materialize(pairs.select(
         "id", "left", "right", "lang", F.concat_ws(" ", "_first", "_last").alias("phrase"), "a",
         F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails")), "phrases")
@@ -225,6 +232,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
     # a slice of all pairs is counted at once, so their number grows with the words
     slices = LEAST_SLICES + (relation.agg(F.sum("n_words")).head()[0] or 0) // SLICE_PAIRS
+    frequent = frequent.groupBy("block").agg(F.collect_list(F.struct((F.col("ref") - F.col("block")).alias("number"), "id")).alias("_kept")).select(
+        "block", F.col("_kept.number").alias("numbers"), F.col("_kept.id").alias("ids"))
     for length in range(2, longest + 1):
         relation = keep_frequent(relation, frequent, slices if length > 2 else 0)
         frequent = frequent_pairs(count_pairs(relation, slices), least)
