@@ -126,7 +126,7 @@ def row_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlap_report(spark: SparkSession, root: str) -> DataFrame:
-    return split.overlap_report(_assigned(spark, root))
+    return split.overlap_report(_assigned(spark, root), clean(spark, root).where(_is_development()))
 
 
 def derive_features(spark: SparkSession, root: str) -> DataFrame:

@@ -73,9 +73,15 @@ def request_balance(spark: SparkSession, root: str) -> DataFrame:
         (~answered & F.col("_event").isNull()).alias("silent"))
 
 
+def unclaimed_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the prediction log whose request_id is null or belongs to no request."""
+    return read_table(spark, root, "prediction_log").join(
+        read_table(spark, root, "http_requests").select("request_id"), "request_id", "left_anti")
+
+
 def reconcile_logs(spark: SparkSession, root: str) -> DataFrame:
     """Daily check that each scored record was logged once and each failed request left an event.
-    ``request_balance`` lists the single requests."""
+    ``request_balance`` lists the single requests, ``unclaimed_log_rows`` the log rows without one."""
     gap = F.col("expected") - F.col("logged")
     total = lambda c, name: F.sum(c).cast("long").alias(name)
     return request_balance(spark, root).groupBy("model_name", "day").agg(

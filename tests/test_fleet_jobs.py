@@ -38,7 +38,7 @@ def test_reconcile_and_rejections(spark, tmp_path):
         ("a", "/predict", 200, DAY, "m", 2, "c"), ("b", "/predict", 200, DAY, "m", 1, "c"),
         ("d", "/predict", 422, DAY, None, 1, "c"), ("e", "/predict", 500, DAY, None, 1, "c"), ("f", "/health", 200, DAY, None, None, "c")],
         "request_id string, endpoint string, status_code int, started_at timestamp, model_name string, n_records int, client string")
-    table("prediction_log", [(1, "a"), (1, "a"), (2, "b"), (3, "b")], "id long, request_id string")
+    table("prediction_log", [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, "z"), (5, None)], "id long, request_id string")
     table("service_events", [  # made-up error details
         (1, DAY, "d", "validation_error", '{"errors": [{"loc": ["body", 0, "age"]}, {"loc": ["age"]}, {"loc": [3]}]}'),
         (2, DAY, None, "model_load_failed", None)], "id long, ts timestamp, request_id string, kind string, detail string")
@@ -46,5 +46,6 @@ def test_reconcile_and_rejections(spark, tmp_path):
     m, none = got["m"], got[None]
     assert (m.requests, m.expected_records, m.logged_records, m.missing_records, m.surplus_records, m.repeated_rows) == (2, 3, 3, 1, 1, 1)
     assert not m.ok and (none.requests, none.silent_failures, none.ok) == (2, 1, False)
+    assert {r.id for r in fleet_jobs.unclaimed_log_rows(spark, str(tmp_path)).collect()} == {4, 5}
     causes = sorted((r.field, r.events, r.requests, r.share) for r in fleet_jobs.rejection_causes(spark, str(tmp_path)).collect())
     assert causes == [("3", 1, 1, 0.5), ("age", 1, 1, 0.5)]
