@@ -61,7 +61,7 @@ def weighted_resample(df: DataFrame, weight: Column, n: int | None = None, seed:
         raise ValueError("weights must have a positive sum")
     if n is None:
         n = df.count()
-    width = total / max(1, min(k, 4096))
+    width = total / k  # a stretch holds one draw and two rows on average, whatever their number
     spans = cum.select(key, *keep, (F.col("_w_cum") - F.col("_w")).alias("lo"), F.col("_w_cum").alias("hi"),
                        F.lit(0).alias("_all"))
     draws = spark.range(n).select(F.col("id").alias("draw"),

@@ -63,7 +63,7 @@ def stress_test_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Input-drift verdict of each scenario against the development baseline."""
     rows = clean(spark, root)
     # scenarios start from complete holdout rows, so only injected faults count as schema failures
-    cur = scenario_tables(model.complete_rows(rows.where(F.col("source") == "holdout"))).checkpoint()
+    cur = scenario_tables(model.complete_rows(rows.where(F.col("source") == "holdout")).checkpoint()).checkpoint()
     report = drift.drift_report(cur.select("scenario", *CENSUS.names), rows.where(F.col("source") == "development"),
                                 ["scenario"])
     return report.withColumn("expect_drift", F.col("scenario").isin(*EXPECT_DRIFT))

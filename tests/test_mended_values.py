@@ -70,3 +70,12 @@ def test_stored_terms_add_up(spark):
 def test_draws_use_52_bits_of_the_digest(spark):
     got = {r.id: r.u for r in spark.range(50).select("id", unit_hash(7, F.col("id")).alias("u")).collect()}
     assert got == {i: int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:13], 16) / 2**52 for i in range(50)}
+
+
+def test_draws_meet_few_rows_at_any_size(spark, monkeypatch):
+    widths = []
+    lookup = perturb.interval_lookup
+    monkeypatch.setattr(perturb, "interval_lookup", lambda *given, **named: widths.append(given[6]) or lookup(*given, **named))
+    df = spark.range(20_000).select(F.col("id").alias("line_id"))
+    assert perturb.weighted_resample(df, F.lit(1.0), keep=()).count() == 20_000
+    assert widths == [1.0]
