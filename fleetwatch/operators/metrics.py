@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import round6
-from ..functions.ordered import running_totals
+from ..functions.ordered import join_null_safe, running_totals
 
 EPS = 2.220446049250313e-16
 
@@ -25,10 +25,13 @@ def score_counts(df: DataFrame, group: Sequence[str], score: str = "probability"
 
 
 def _ranked(sc: DataFrame, group: list[str]) -> DataFrame:
-    asc = running_totals(sc, group, "s", ["neg"])
-    desc = running_totals(asc.withColumn("ns", -F.col("s")).withColumn("all", F.col("pos") + F.col("neg")),
-                          group, "ns", ["pos", "all"])
-    return desc
+    """Adds the negatives up to each score (``neg_cum``), and the positives and all rows from it on."""
+    sc = sc.checkpoint()  # read several times, while its rows may come from joins of whole logs
+    asc = running_totals(sc, group, "s", ["pos", "neg"])
+    sizes = sc.groupBy(*group).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    from_here = F.col("_p") - F.col("pos_cum") + F.col("pos")
+    return join_null_safe(asc, sizes, group).select(
+        *sc.columns, "neg_cum", from_here.alias("pos_cum"), (from_here + F.col("_n") - F.col("neg_cum") + F.col("neg")).alias("all_cum"))
 
 
 def evaluate_counts(sc: DataFrame, group: Sequence[str], threshold: float = 0.5) -> DataFrame:

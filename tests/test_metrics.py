@@ -50,3 +50,16 @@ def test_threshold_is_inclusive(spark):
     df = spark.createDataFrame([("a", 0.5, 1), ("a", 0.49, 0)], "g string, probability double, label int")
     r = metrics.confusion_metrics(df, ["g"]).first()
     assert (r.tp, r.tn) == (1, 1)
+
+
+def test_scored_rows_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("'a' AS g", "id / 100 AS probability", "CAST(id % 3 = 0 AS INT) AS label")
+    out = metrics.evaluate(rows.mapInArrow(seen, rows.schema), ["g"]).first()
+    assert out.rows == 100 and read.value == 100
