@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ..session import read_table
-from .common import bounded_sample, join_hot, map_rows, materialize, spread_labels
+from .common import join_hot, map_rows, materialize, pack_numbers, spread_labels, unpack_numbers
 
 WORDS = 5  # per shingle
 PERCENT = 75  # least Jaccard similarity of a link
@@ -31,7 +31,8 @@ GROUPS = 256  # coordinates of a point, at least; large sets get more
 SMALL = 64  # classes at one shingle that are paired at once; the R-tree handles more
 LEAF = 32  # points per leaf of the R-tree
 CHUNK = 100  # members of a family per chunk
-ORDER_SAMPLE = 5_000  # documents whose frequent shingles are put last; it changes speed, not results
+COUNTERS = 1 << 20  # shingles are counted by their hash modulo this; collisions change speed, not results
+COUNTER_PARTS = 64  # the counters are added up in so many groups
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -110,14 +111,26 @@ def true_links(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return forest(len(sets), near)
 
 
-def frequent_shingles(docs: DataFrame, limit: int = ORDER_SAMPLE, least: int = 3) -> np.ndarray:
-    """(shingle, documents) rows, sorted, of the shingles in at least ``least`` of about ``limit``
-    documents. Shingles beyond the sample keep the order of their hashes."""
-    rows = map_rows(bounded_sample(docs.select("doc_id", "text"), "doc_id", limit).select("text"),
-                    lambda: lambda texts: {"s": [shingle_set(t) for t in texts]}, "s array<long>")
-    often = rows.select(F.explode("s").alias("s")).groupBy("s").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    found = np.array([(r.s, r.n) for r in often.collect()], np.int64).reshape(-1, 2)
-    return found[np.argsort(found[:, 0])]
+def count_shingles(docs: DataFrame) -> np.ndarray:
+    """How many times the documents hold a shingle of each counter, over all of ``docs``. Each task counts
+    its own documents, so the counters are all that travels."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:  # one text at a time in Python's memory
+                np.add.at(counts, shingle_set(text.as_py()) % COUNTERS, 1)
+        if counts.any():
+            parts = [pack_numbers(part) for part in np.split(counts, COUNTER_PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(unpack_numbers(counts.as_py()) for counts in table["counts"])
+        return pa.table({"part": table["part"][:1], "counts": pa.array([pack_numbers(total)], pa.binary())})
+
+    schema = "part int, counts binary"
+    totals = {r.part: unpack_numbers(r.counts) for r in docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()}
+    return np.concatenate([totals[part] for part in range(COUNTER_PARTS)]) if totals else np.zeros(COUNTERS, np.int64)
 
 
 def pack_point(shingles: np.ndarray) -> bytes:
@@ -147,12 +160,11 @@ def size_bands(packed: list[bytes], sizes: np.ndarray, percent: int = PERCENT) -
         yield np.flatnonzero((groups == g) | (groups > g) & (sizes * percent <= 100 * sizes[groups == g].max()))
 
 
-def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, set_key, prefix, point) of every row; ``set_key`` tells sets apart."""
+def sketch_documents(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, set_key, prefix, point) of every row; ``set_key`` tells sets apart. A prefix
+    holds the shingles with the lowest ``counts``, from ``count_shingles``."""
 
     def make():
-        keys, counts = frequent[:, 0], frequent[:, 1]
-
         def work(ids, texts):
             out = {"doc_id": ids, "n_shingles": [], "set_key": [], "prefix": [], "point": []}
             for text in texts:
@@ -161,10 +173,7 @@ def sketch_documents(docs: DataFrame, frequent: np.ndarray, percent: int = PERCE
                 first = s[:0]
                 if n:
                     take = n - -(-percent * n // 100) + 1
-                    at = np.searchsorted(keys, s)
-                    at[at == len(keys)] = 0
-                    count = np.where(keys[at] == s, counts[at], 0) if len(keys) else np.zeros(n, np.int64)
-                    first = s[np.argsort(count, kind="stable")[:take]]
+                    first = s[np.argsort(counts[s % COUNTERS], kind="stable")[:take]]
                 out["n_shingles"].append(n)
                 out["set_key"].append(set_key(s))
                 out["prefix"].append(first)
@@ -301,7 +310,7 @@ def group_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``component_id`` is the smallest doc_id that links lead to, the row's own included. Null,
     empty and wordless texts link with nothing. Repeated rows link with each other.
     """
-    sketches = materialize(sketch_documents(docs, frequent_shingles(docs), percent), "sketches")
+    sketches = materialize(sketch_documents(docs, count_shingles(docs), percent), "sketches")
     links = link_families(docs, sketches, find_families(sketches, percent), percent)
     classes = (sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
                .join(links.withColumnRenamed("node", "set_key"), "set_key", "left").where("n > 1 or label is not null"))

@@ -54,6 +54,13 @@ def test_groups_by_brute_force(spark, texts):
     assert shingle_join.group_documents(docs.limit(0)).count() == 0
 
 
+def test_shingles_are_counted_over_all_documents(spark):
+    docs = spark.range(12_000).selectExpr("concat('one two three four five ', id) AS text").repartition(5)
+    counts = shingle_join.count_shingles(docs)
+    assert counts.sum() == 24_000
+    assert counts[shingle_join.shingle_set("one two three four five")[0] % shingle_join.COUNTERS] >= 12_000
+
+
 def test_copies_meet_as_one_class(spark):
     rows = [(i, 7, [1, 2], 5) for i in range(100)] + [(100, 8, [2, 3], 5)]
     sketches = spark.createDataFrame(rows, "doc_id long, set_key long, prefix array<long>, n_shingles long")
