@@ -215,7 +215,8 @@ def _longer_phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     beginnings (``heads``) and ends (``tails``) occurs, by their number of words."""
     first = shorter.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("_first"), "heads")
     last = shorter.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("_last"), "tails")
-    pairs = join_hot(join_hot(frequent.select(F.inline("pairs")), first, "left", "id"), last, "right", "id")
+    # Packed files look small enough to broadcast, but their rows, and the copies that join_hot makes, are not.
+    pairs = join_hot(join_hot(frequent.select(F.inline("pairs")), first.hint("merge"), "left", "id"), last.hint("merge"), "right", "id")
     return materialize(pairs.select(
         "id", "left", "right", "lang", F.concat_ws(" ", "_first", "_last").alias("phrase"), "a",
         F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails")), "phrases")
@@ -264,7 +265,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, cover
     for phrases, longer in zip(levels[1:], [*levels[2:], None]):
         if longer is not None:
             around = longer.select(F.explode(F.array("left", "right")).alias("id"), F.col("a").alias("_around")).groupBy("id").agg(F.max("_around").alias("_around"))
-            phrases = phrases.join(around, "id", "left").where(
+            phrases = phrases.join(around.hint("merge"), "id", "left").where(
                 F.col("_around").isNull() | (F.col("_around") * 100 < F.col("a") * covered))
         found.append(phrases.select("lang", "phrase", "a", "heads", "tails"))
     every = found[0]

@@ -65,3 +65,16 @@ def test_large_counts_stay_exact(spark):
     row = spark.sql(f"SELECT {a}L a, {n}L n, array({a + 10}L, {a}L) heads, array({a + 8}L, {a}L) tails").selectExpr(
         f"{collocations.WEAKEST_CUT} cut").first().cut
     assert row.score == 1000 * a * n // ((a + 10) * (a + 8))
+
+
+def test_phrase_tables_are_not_broadcast(spark, monkeypatch, capsys):
+    schema = "id long, lang string, phrase string, a long, heads array<long>, tails array<long>"
+    words = spark.createDataFrame([(1, "x", "red", 9, [9], [9]), (2, "x", "tea", 9, [9], [9])], schema)
+    pairs = spark.createDataFrame([([(3, 1, 2, 8)],)], "pairs array<struct<id: long, left: long, right: long, a: long>>")
+    monkeypatch.setattr(collocations, "materialize", lambda df, name: df)
+    found = collocations._longer_phrases(pairs, words)
+    assert [tuple(r) for r in found.collect()] == [(3, 1, 2, "x", "red tea", 8, [9, 8], [9, 8])]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
