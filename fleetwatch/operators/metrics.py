@@ -112,8 +112,12 @@ def performance_by_window(df: DataFrame, group: Sequence[str], window: str, feat
     for f in features:
         c = F.col(f)
         null_any = null_any | c.isNull() | (F.isnan(c) if dtypes[f] in ("double", "float") else F.lit(False))
-    flags = df.groupBy(*keys).agg(F.bool_or(null_any).alias("has_null"))
-    m = evaluate_counts(score_counts(df, keys, score, label), keys, threshold)
+    # one pass over the rows gives both the score counts and the windows with nulls
+    counts = df.groupBy(*keys, F.when(F.col(label).isNotNull(), F.col(score)).alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
+        F.bool_or(null_any).alias("has_null")).checkpoint()
+    flags = counts.groupBy(*keys).agg(F.bool_or("has_null").alias("has_null"))
+    m = evaluate_counts(counts.where(F.col("s").isNotNull()).drop("has_null"), keys, threshold)
     j = m.join(flags, keys)
     scorable = ~F.col("has_null")
     j = j.select(*keys, "rows", round6(F.col("positive_rate")).alias("positive_rate"), scorable.alias("scorable"),

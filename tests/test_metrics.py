@@ -63,3 +63,18 @@ def test_scored_rows_are_computed_once(spark):
     rows = spark.range(100).selectExpr("'a' AS g", "id / 100 AS probability", "CAST(id % 3 = 0 AS INT) AS label")
     out = metrics.evaluate(rows.mapInArrow(seen, rows.schema), ["g"]).first()
     assert out.rows == 100 and read.value == 100
+
+
+def test_windows_read_their_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(120).selectExpr("'a' AS g", "CAST(id % 2 AS INT) AS week", "id / 120 AS probability", "CAST(id % 3 = 0 AS INT) AS label",
+                                       "IF(id = 1, NULL, 'x') AS level")
+    out = {r.week: r for r in metrics.performance_by_window(rows.mapInArrow(seen, rows.schema), ["g"], "week", ["level"]).collect()}
+    assert out[0].scorable and not out[1].scorable and out[0].rows == out[1].rows == 60
+    assert out[0].delta == 0 and out[1].roc_auc is None and read.value == 120
