@@ -72,9 +72,9 @@ def stress_test_scenarios(spark: SparkSession, root: str) -> DataFrame:
 def fleet_health_report(spark: SparkSession, root: str) -> DataFrame:
     """Per model and UTC day: traffic, failed scoring requests, batch-1 p95 latency, input and
     output drift, live accuracy from delayed labels, and the version holding production."""
-    log = drift_jobs.traffic(spark, root)
+    log = log_source.dedupe_windows(read_table(spark, root, "prediction_log"), ["probability"])
     traffic = log.groupBy("model_name", "day").agg(F.count(F.lit(1)).alias("records"),
-                                                    round6(F.avg("probability")).alias("mean_probability"))
+                                                    round6(F.avg("probability")).alias("mean_probability")).checkpoint()
     req = read_table(spark, root, "http_requests").where(F.col("endpoint") == "/predict").withColumn(
         "day", utc_day(F.col("started_at")))
     errs = req.groupBy("model_name", "day").agg(F.count(F.lit(1)).alias("requests"),

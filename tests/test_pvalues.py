@@ -37,3 +37,8 @@ def test_ks_large_windows_stay_finite():
         assert 0.0 <= p <= 1.0
     # both methods agree around the switch between them
     assert abs(kolmogorov_sf(199.5 / 10000, 10000) - kolmogorov_sf(200.5 / 10000, 10000)) < 2e-3
+
+
+def test_small_ks_tails_are_not_rounded_to_zero():
+    # the limit 2 exp(-2 n d^2) is near for large n; 1 minus the distribution function would lose it
+    assert 0 < kolmogorov_sf(0.0866, 2030) < 1.2e-13
