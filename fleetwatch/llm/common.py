@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+SLICE_ROWS = 500  # rows that Python turns into its own objects at a time
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local one where it is unset (one-machine use)."""
@@ -38,8 +40,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, none empty. Whole texts are large, so Python holds
+    only those of one slice, and what it makes of them, at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
-    """Run Python over the rows of ``df``, one Arrow batch at a time.
+    """Run Python over the rows of ``df``, one slice of an Arrow batch at a time.
 
     ``make()`` is called once per task and returns a function that takes one list per column
     of ``df`` and returns one list or array per column of ``schema``.
@@ -48,11 +58,13 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
-        for batch in batches:
-            if batch.num_rows:
-                work = work or make()
-                made = work(*(c.to_pylist() for c in batch.columns))
-                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
+        for batch in slices(batches):
+            work = work or make()
+            made = work(*(c.to_pylist() for c in batch.columns))
+            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
+        # the worker process waits for later tasks, and would hold the freed buffers meanwhile
+        batch = made = None
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .common import bounded_sample, map_rows, materialize
+from .common import bounded_sample, map_rows, materialize, slices
 
 LABELLED_LIMIT = 20_000  # labelled documents to fit the classifier on
 BUCKETS = 1 << 14
@@ -56,7 +56,7 @@ def fit_domains(labelled: DataFrame, limit: int = LABELLED_LIMIT, smoothing: flo
     def run(batches):
         seen: dict[str, np.ndarray] = {}
         number: dict[str, int] = {}
-        for batch in batches:
+        for batch in slices(batches):
             for text, domain in zip(*(c.to_pylist() for c in batch.columns)):
                 seen[domain] = seen.get(domain, 0) + np.bincount(buckets_of(text), minlength=BUCKETS)
                 number[domain] = number.get(domain, 0) + 1

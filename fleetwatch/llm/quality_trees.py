@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .common import label_fold, labelled_rows, map_rows
+from .common import label_fold, labelled_rows, map_rows, slices
 
 LABELLED_LIMIT = 20_000  # labelled documents to fit on; the others are only scored
 STATISTICS = ("log_words", "word_length", "letters", "capitals", "digits", "symbols", "stops", "other_signs",
@@ -147,9 +147,8 @@ def drop_low_quality(docs: DataFrame, model: Trees, threshold: float = 0.5) -> D
     at = names.index("text")
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                x = np.array([statistics(t) for t in batch.column(at).to_pylist()])
-                yield batch.filter(pa.array(model.predict(x) >= threshold))
+        for batch in slices(batches):
+            x = np.array([statistics(t) for t in batch.column(at).to_pylist()])
+            yield batch.filter(pa.array(model.predict(x) >= threshold))
 
     return docs.mapInArrow(run, docs.schema)

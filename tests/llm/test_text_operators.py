@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm import common, mixing, ngram_ratio, private_data, quality_trees, toxicity
 from fleetwatch.llm.bpe import ByteBpe, encode_documents
+from fleetwatch.llm.common import SLICE_ROWS, map_rows
 from fleetwatch.llm.order_minhash import fingerprint, likeness
 
 ODD = [None, "", " ", "\n\n", "one", "é😀 naïve", "word " * 3000, "x" * 5000, "a b\tc\x0bd\r\ne", "same text", "same text"]
@@ -178,3 +179,10 @@ def test_rows_with_ids_equals_a_semi_join(spark):
     ids = spark.createDataFrame([(i,) for i in [*range(0, 2500, 7), 7, None]], "doc_id long")
     for bits in (64, 1 << 23):
         assert sorted(common.rows_with_ids(rows, ids, "doc_id", bits).collect()) == sorted(rows.join(ids, "doc_id", "left_semi").collect())
+
+
+def test_python_holds_few_rows_at_a_time(spark):
+    rows = spark.range(0, 2000, 1, 1)
+    got = map_rows(rows, lambda: lambda ids: {"id": ids, "held": [len(ids)] * len(ids)}, "id long, held long").collect()
+    assert [r.id for r in got] == list(range(2000))
+    assert max(r.held for r in got) <= SLICE_ROWS
